@@ -37,18 +37,21 @@ def clean_text(c: Column | str) -> Column:
     """NFKD-decompose, drop combining marks, and turn every code point outside [a-zA-Z0-9 ] into '_'.
 
     Nothing is trimmed, case is kept, a supplementary character gives one '_', NULL stays NULL.
-    Values with a character that expands to several (ligatures, fractions, Hangul syllables) take
-    a per-character path; all other values are handled by one ``translate`` and one
-    ``regexp_replace``, which stay inside whole-stage code generation.
+    ASCII values (byte length equals character length) need one ``regexp_replace``.  Other values
+    first go through one ``translate`` (a hash lookup per character); only values holding a
+    character that expands to several (ligatures, fractions, Hangul syllables) - detected by
+    deleting those characters with another ``translate`` and comparing lengths - take the
+    per-character path.
     """
     t = fold_tables()
     s = _col(c)
     table = _expansion_map()
     chars = F.regexp_extract_all(s, F.lit("(?s)."), 0)
     expanded = F.array_join(F.transform(chars, lambda ch: _expand_char(ch, table)), "")
-    s = F.when(s.rlike(t.expand_class), expanded).otherwise(s)
-    s = F.translate(s, t.translate_from, t.translate_to)
-    return F.regexp_replace(s, "[^a-zA-Z0-9 ]", "_")
+    has_expander = F.length(F.translate(s, t.expanders, "")) < F.length(s)
+    folded = F.translate(F.when(has_expander, expanded).otherwise(s), t.translate_from, t.translate_to)
+    is_ascii = F.length(s) == F.octet_length(s)
+    return F.regexp_replace(F.when(is_ascii, s).otherwise(folded), "[^a-zA-Z0-9 ]", "_")
 
 
 def state_key(c: Column | str) -> Column:

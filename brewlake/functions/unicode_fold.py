@@ -45,21 +45,7 @@ class FoldTables:
     translate_to: str     # replacements for the first len(translate_to) characters
     expand_keys: tuple[str, ...]
     expand_values: tuple[str, ...]
-    expand_class: str     # regex character class matching every expanding code point
-
-
-def _ranges(cps: list[int]) -> str:
-    cps = sorted(cps)
-    parts = []
-    start = prev = cps[0]
-    for cp in cps[1:] + [None]:
-        if cp is not None and cp == prev + 1:
-            prev = cp
-            continue
-        parts.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
-        if cp is not None:
-            start = prev = cp
-    return "".join(parts)
+    expanders: str        # every expanding code point, Hangul syllables included
 
 
 @functools.lru_cache(maxsize=1)
@@ -82,11 +68,10 @@ def fold_tables() -> FoldTables:
         else:
             expand_k.append(ch)
             expand_v.append(out)
-    cls = _ranges([ord(c) for c in expand_k] + list(range(HANGUL_FIRST, HANGUL_LAST + 1)))
     return FoldTables(
         translate_from="".join(single_from) + "".join(dropped),
         translate_to="".join(single_to),
         expand_keys=tuple(expand_k),
         expand_values=tuple(expand_v),
-        expand_class=f"[{cls}]",
+        expanders="".join(expand_k) + "".join(chr(c) for c in range(HANGUL_FIRST, HANGUL_LAST + 1)),
     )

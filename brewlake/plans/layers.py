@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from brewlake.contract import BREWERIES, GOLD_SCHEMA, RECORD_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from brewlake.functions.columns import stamp
 from brewlake.operators import quality, refine, summary
+from brewlake.plans.sql_common import (
+    LATEST_DAY, RECORD_COLUMNS, SILVER_COLUMNS, clean_sql, silver_sql, stamp_sql)
 from brewlake.session import new_work_dir
 from brewlake.sources import tables
 from brewlake.sources.feed import FeedTables, as_date, day_rows, latest_day, read_snapshot
@@ -209,3 +211,102 @@ def null_nan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("nulls"))
                                 for c in RECORD_FIELDS]))
     return per_day.select("snapshot_date", pairs.alias("p")).select("snapshot_date", "p.column_name", "p.nulls")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the raw tables as views; the tests
+# compare each job with its statement.
+
+
+SILVER_REFINE_SQL = f"SELECT *, {stamp_sql()} AS dt_ingestion FROM ({silver_sql()})"
+
+GOLD_SQL = f"""SELECT state, brewery_type, CAST(count(*) AS INTEGER) AS brewery_quantity,
+  {stamp_sql()} AS dt_ingestion
+FROM ({silver_sql()}) s GROUP BY state, brewery_type"""
+
+GOLD_PREVIEW_SQL = f"SELECT * FROM ({GOLD_SQL}) g ORDER BY state, brewery_type LIMIT 50"
+
+FILTER_REQUIRED_KEYS_SQL = f"""SELECT * FROM brewery_feed
+WHERE {clean_sql('state')} <> '' AND id <> '' AND brewery_type <> ''"""
+
+PROJECT_CONTRACT_SQL = f"SELECT {SILVER_COLUMNS}, state FROM brewery_feed"
+
+REQUIRED_FIELD_REJECTS_SQL = f"""SELECT snapshot_date, page, id, state, brewery_type, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN coalesce({clean_sql('state')}, '') = '' THEN 'state' END,
+      CASE WHEN coalesce(id, '') = '' THEN 'id' END,
+      CASE WHEN coalesce(brewery_type, '') = '' THEN 'brewery_type' END], lambda x: x IS NOT NULL) AS reasons
+  FROM brewery_feed) r WHERE len(reasons) > 0"""
+
+STAMP_INGESTION_SQL = f"SELECT *, {stamp_sql()} AS dt_ingestion FROM brewery_feed WHERE snapshot_date = {LATEST_DAY}"
+
+SCAN_DAILY_SNAPSHOT_SQL = f"SELECT * FROM brewery_feed WHERE snapshot_date = {LATEST_DAY}"
+
+CAST_COUNT_INT_SQL = "SELECT brewery_type, CAST(count(*) AS INTEGER) AS n FROM brewery_feed GROUP BY brewery_type"
+
+COUNT_BY_GROUP_SQL = """SELECT snapshot_date, state, brewery_type, count(*) AS n FROM brewery_feed
+GROUP BY snapshot_date, state, brewery_type"""
+
+TYPE_SHARE_PER_STATE_SQL = f"""SELECT state, brewery_type, quantity, state_total,
+  CAST(quantity AS DOUBLE) / state_total AS share FROM (
+  SELECT state, brewery_type, count(*) AS quantity, sum(count(*)) OVER (PARTITION BY state) AS state_total
+  FROM ({silver_sql()}) s GROUP BY state, brewery_type) t"""
+
+STATE_TYPE_ROLLUP_SQL = f"""SELECT CASE GROUPING(state, brewery_type) WHEN 0 THEN 'pair' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+  state, brewery_type, count(*) AS quantity
+FROM ({silver_sql()}) s GROUP BY ROLLUP (state, brewery_type)"""
+
+TOP_CITIES_PER_STATE_SQL = f"""SELECT state, CAST(rank AS INTEGER) AS rank, city, breweries FROM (
+  SELECT state, city, breweries,
+    row_number() OVER (PARTITION BY state ORDER BY breweries DESC, city COLLATE "binary" ASC) AS rank
+  FROM (SELECT state, city, count(DISTINCT id) AS breweries FROM ({silver_sql()}) s
+        WHERE city IS NOT NULL GROUP BY state, city) c) r WHERE rank <= 5"""
+
+STATE_PARTITION_SKEW_SQL = f"""SELECT state, rows, CAST(rows AS DOUBLE) / sum(rows) OVER () AS share,
+  CAST(row_number() OVER (ORDER BY rows DESC, state ASC) AS INTEGER) AS rank
+FROM (SELECT state, count(*) AS rows FROM ({silver_sql()}) s GROUP BY state) t"""
+
+NAME_TOKEN_COUNTS_SQL = f"""SELECT brewery_type, CAST(rank AS INTEGER) AS rank, token, names FROM (
+  SELECT brewery_type, token, names,
+    row_number() OVER (PARTITION BY brewery_type ORDER BY names DESC, token ASC) AS rank
+  FROM (SELECT brewery_type, token, count(*) AS names FROM (
+          SELECT DISTINCT brewery_type, id, name,
+            unnest(list_distinct(regexp_extract_all(lower(name), '[\\pL\\pN]+'))) AS token
+          FROM (SELECT DISTINCT id, brewery_type, name FROM ({silver_sql()}) s WHERE name IS NOT NULL) d) x
+        GROUP BY brewery_type, token) c) r WHERE rank <= 20"""
+
+CHECK_NOT_EMPTY_SQL = f"""SELECT 'not_empty' AS check_name, count(*) > 0 AS passed,
+  CAST(CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS BIGINT) AS violations
+FROM brewery_feed WHERE snapshot_date = {LATEST_DAY}"""
+
+CHECK_UNIQUE_KEY_SQL = f"""SELECT 'unique_key' AS check_name, count(*) = 0 AS passed, count(*) AS violations FROM (
+  SELECT id FROM brewery_feed WHERE snapshot_date = {LATEST_DAY} GROUP BY id HAVING count(*) > 1) d"""
+
+_GOLD_NO_NULLS = f"""SELECT 'no_nulls' AS check_name,
+  sum(CAST(state IS NULL AS INT) + CAST(brewery_type IS NULL AS INT) + CAST(brewery_quantity IS NULL AS INT)) AS v
+  FROM ({GOLD_SQL}) g"""
+
+CHECK_NO_NULLS_SQL = f"""SELECT check_name, coalesce(v, 0) = 0 AS passed, CAST(coalesce(v, 0) AS BIGINT) AS violations
+FROM ({_GOLD_NO_NULLS}) n"""
+
+SILVER_GATE_SQL = f"""SELECT 'not_empty' AS check_name, count(*) > 0 AS passed,
+  CAST(CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS BIGINT) AS violations FROM ({silver_sql()}) s
+UNION ALL
+SELECT 'unique_key', count(*) = 0, count(*) FROM (
+  SELECT id FROM ({silver_sql()}) s GROUP BY id HAVING count(*) > 1) d"""
+
+GOLD_GATE_SQL = f"""SELECT 'not_empty' AS check_name, count(*) > 0 AS passed,
+  CAST(CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS BIGINT) AS violations FROM ({silver_sql()}) s
+UNION ALL
+SELECT 'unique_key', count(*) = 0, count(*) FROM (
+  SELECT state, brewery_type FROM ({GOLD_SQL}) g GROUP BY state, brewery_type HAVING count(*) > 1) d
+UNION ALL
+SELECT check_name, coalesce(v, 0) = 0, CAST(coalesce(v, 0) AS BIGINT) FROM ({_GOLD_NO_NULLS}) n"""
+
+DUPLICATE_KEYS_SQL = """SELECT snapshot_date, id, count(*) AS quantity FROM brewery_feed
+GROUP BY snapshot_date, id HAVING count(*) > 1"""
+
+NULL_NAN_COUNTS_SQL = "SELECT snapshot_date, column_name, nulls FROM (" + " UNION ALL ".join(
+    f"SELECT snapshot_date, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM brewery_feed GROUP BY snapshot_date"
+    for c in RECORD_COLUMNS.split(", ")) + ") u"

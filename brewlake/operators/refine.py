@@ -47,12 +47,15 @@ def rejection_reasons(columns=BREWERIES.required, cleaned=BREWERIES.normalized)
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def conform(df: DataFrame, fields=SILVER_FIELDS) -> DataFrame:
-    """Select the contract columns in order, as STRING; a missing one (case-sensitive) is an error."""
+def conform(df: DataFrame, fields=SILVER_FIELDS, keep=()) -> DataFrame:
+    """Select the contract columns in order, as STRING; a missing one (case-sensitive) is an error.
+
+    ``keep`` names further columns carried unchanged after the contract columns.
+    """
     missing = [f for f in fields if f not in df.columns]
     if missing:
         raise ContractError(f"input lacks contract columns: {missing}")
-    return df.select(*[F.col(f"`{f}`").cast("string").alias(f) for f in fields])
+    return df.select(*[F.col(f"`{f}`").cast("string").alias(f) for f in fields], *[F.col(k) for k in keep])
 
 
 def with_state_key(df: DataFrame, contract: Contract = BREWERIES) -> DataFrame:
@@ -62,11 +65,12 @@ def with_state_key(df: DataFrame, contract: Contract = BREWERIES) -> DataFrame:
     return df
 
 
-def refine_rows(raw: DataFrame, contract: Contract = BREWERIES) -> DataFrame:
+def refine_rows(raw: DataFrame, contract: Contract = BREWERIES, keep=()) -> DataFrame:
     """Silver rows without the stamp: clean, filter, upper-case, keep the contract columns.
 
     Cleaning precedes the filter and the upper-casing ('Gießen' -> 'GIE_EN', not 'GIESSEN').
-    Only the normalized columns change; ``brewery_type`` keeps its case and spaces.
+    Only the normalized columns change; ``brewery_type`` keeps its case and spaces.  ``keep``
+    names raw columns (such as ``snapshot_date``) carried after the contract columns.
     """
     cleaned = with_state_key(raw, contract)
     cond = F.lit(True)
@@ -75,7 +79,7 @@ def refine_rows(raw: DataFrame, contract: Contract = BREWERIES) -> DataFrame:
     kept = cleaned.filter(cond)
     for c in contract.normalized:
         kept = kept.withColumn(c, F.upper(F.col(c)))
-    return conform(kept, contract.fields)
+    return conform(kept, contract.fields, keep)
 
 
 def refine(raw: DataFrame, contract: Contract = BREWERIES, at: dt.datetime | None = None) -> DataFrame:

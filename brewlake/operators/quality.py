@@ -145,3 +145,43 @@ def enforce(layer: str, verdicts: list) -> None:
     failed = [r["check_name"] for r in verdicts if not r["passed"]]
     if failed:
         raise QualityError(layer, failed)
+
+
+def daily_verdicts(feed: DataFrame, silver: DataFrame, expected=SILVER_FIELDS) -> DataFrame:
+    """Every gate check for every snapshot day, without stopping at failures.
+
+    ``silver`` carries ``snapshot_date``.  Bronze: the day has rows, and the contract columns are
+    among the table's columns.  Silver: rows exist and ``id`` is unique.  Gold: silver has rows,
+    (state, brewery_type) is unique and no key or count is NULL.  One shuffle per layer covers all
+    days.
+    """
+    missing = len(missing_columns(expected, feed.columns))
+    days = feed.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("raw_rows"))
+    per_id = silver.groupBy("snapshot_date", "id").agg(F.count(F.lit(1)).alias("n"))
+    silver_day = per_id.groupBy("snapshot_date").agg(
+        F.sum("n").alias("silver_rows"), F.count_if(F.col("n") > 1).alias("dup_ids"))
+    gold = silver.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("q"))
+    gold_day = gold.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("m")) \
+        .groupBy("snapshot_date").agg(F.count_if(F.col("m") > 1).alias("dup_pairs"))
+    nulls = gold.groupBy("snapshot_date").agg(
+        (F.count_if(F.col("state").isNull()) + F.count_if(F.col("brewery_type").isNull())
+         + F.count_if(F.col("q").isNull())).alias("null_cells"))
+    j = (days.join(silver_day, "snapshot_date", "left").join(gold_day, "snapshot_date", "left")
+         .join(nulls, "snapshot_date", "left").na.fill(0))
+
+    def row(layer: str, name: str, violations: Column) -> Column:
+        v = violations.cast("long")
+        return F.struct(F.lit(layer).alias("layer"), F.lit(name).alias("check_name"),
+                        (v == 0).alias("passed"), v.alias("violations"))
+
+    empty_silver = F.when(F.col("silver_rows") > 0, 0).otherwise(1)
+    checks = F.array(
+        row("bronze", "not_empty", F.when(F.col("raw_rows") > 0, 0).otherwise(1)),
+        row("bronze", "required_columns", F.lit(missing)),
+        row("silver", "not_empty", empty_silver),
+        row("silver", "unique_key", F.col("dup_ids")),
+        row("gold", "not_empty", empty_silver),
+        row("gold", "unique_key", F.col("dup_pairs")),
+        row("gold", "no_nulls", F.col("null_cells")),
+    )
+    return j.select("snapshot_date", F.explode(checks).alias("c")).select("snapshot_date", "c.*")

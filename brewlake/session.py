@@ -66,3 +66,32 @@ class HadoopFs:
         if not self.exists(path):
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._Path(path)))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    Steps that run Python on executors (page-file writers, the paged source) call this; the
+    package is zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import brewlake
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(brewlake.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="brewlake-pkg-"), "brewlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

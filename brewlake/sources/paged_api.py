@@ -137,6 +137,9 @@ def read_pages(spark: SparkSession, url: str, meta_url: str, per_page: int = 200
 
     Raises :class:`ShortfallError` when the endpoint runs out of records before the total.
     """
+    from brewlake.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(PagedApiDataSource)
     total = announced_total(meta_url, retries, timeout)
     first, arrived, pages = 1, 0, None

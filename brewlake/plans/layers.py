@@ -78,7 +78,7 @@ def required_field_rejects(spark: SparkSession, data_dir: str, lake_root=None) -
     feed = FeedTables(spark, data_dir).feed()
     rejected = refine.rejects(feed).select("snapshot_date", "page", "id", "state", "brewery_type", "reasons")
     path = f"{_lake(spark, lake_root, 'rejects')}/quarantine_records"
-    rejected.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    rejected.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
     return spark.read.parquet(path).select("snapshot_date", "page", "id", "state", "brewery_type", "reasons")
 
 

@@ -243,7 +243,7 @@ def backfill_refresh(spark: SparkSession, data_dir: str, at=None, lake_root=None
     gold = silver.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("n"))
     gold = stamp(gold.select("snapshot_date", "state", "brewery_type", to_int_checked("n").alias("brewery_quantity")), at)
     publish = gold.join(failed_days, "snapshot_date", "left_anti")
-    publish.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    publish.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("snapshot_date").parquet(f"{root}/gold")
     return spark.read.parquet(f"{root}/gold").select(
         "snapshot_date", "state", "brewery_type", "brewery_quantity", "dt_ingestion")

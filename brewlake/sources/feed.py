@@ -61,6 +61,9 @@ class FeedTables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        # Feed timestamps are UTC instants; day boundaries and stamps are taken in UTC.
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.data_dir}/{name}.parquet")

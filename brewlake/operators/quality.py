@@ -126,16 +126,6 @@ def gold_checks(gold: DataFrame, silver: DataFrame | None = None, keys=GOLD_KEYS
         check_no_nulls(gold, list(keys) + [count_col]))
 
 
-def bronze_checks(records: DataFrame | None, present_fields, spark: SparkSession,
-                  expected=SILVER_FIELDS) -> DataFrame:
-    """not_empty on the day's records and required_columns on the fields seen in them."""
-    missing = missing_columns(expected, present_fields)
-    has_rows = records is not None and not records.isEmpty()
-    rows = [("not_empty", has_rows, 0 if has_rows else 1),
-            ("required_columns", not missing, len(missing))]
-    return spark.createDataFrame(rows, VERDICT_SCHEMA)
-
-
 def evaluate(report: DataFrame) -> list:
     """Run a gate's checks (one small action) and return the verdict rows."""
     return report.collect()

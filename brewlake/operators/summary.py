@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlake.contract import BREWERIES, GOLD_COUNT, Contract
+from brewlake.contract import BREWERIES, Contract
 from brewlake.functions.columns import stamp, to_int_checked
 
 
@@ -89,14 +89,19 @@ def name_tokens(silver: DataFrame, n: int = 20) -> DataFrame:
         "brewery_type", F.col("rank").cast("int"), "token", "names")
 
 
+def type_pivot(silver: DataFrame, types) -> DataFrame:
+    """Silver rows per state with one column per listed type, 'other' for the rest, and a total."""
+    bucket = F.when(F.col("brewery_type").isin(list(types)), F.col("brewery_type")).otherwise(F.lit("other"))
+    values = list(types) + ["other"]
+    wide = silver.select("state", bucket.alias("t")).groupBy("state").pivot("t", values).agg(F.count(F.lit(1)))
+    wide = wide.na.fill(0, values)
+    total = sum((F.col(v) for v in values), F.lit(0))
+    return wide.select("state", *[F.col(v).cast("long").alias(v) for v in values], total.cast("long").alias("total"))
+
+
 def preview(df: DataFrame, n: int = 50, order_by=()) -> DataFrame:
     """Up to ``n`` rows for a person to read; in the given key order when keys are given."""
     if order_by:
         df = df.orderBy(*[F.col(k).asc() for k in order_by])
     return df.limit(n)
 
-
-__all__ = [
-    "count_by", "summarize", "type_shares", "state_type_rollup", "top_cities", "partition_skew",
-    "name_tokens", "preview", "GOLD_COUNT",
-]

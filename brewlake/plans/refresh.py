@@ -114,6 +114,23 @@ def read_table(spark: SparkSession, data_dir: str, states=("CALVERA", "DISTRICT
     return tables.read_table(spark, path, SILVER_SCHEMA, {"state": states} if states else None)
 
 
+def table_create_if_absent(spark: SparkSession, data_dir: str, lake_root=None) -> DataFrame:
+    """Declare the state-partitioned silver table, insert the latest day, declare it again, read it.
+
+    The second declaration finds the table and does nothing, so the rows survive.  The table is
+    registered in the session catalog under a name unique to this run.
+    """
+    feed = FeedTables(spark, data_dir).feed()
+    path = f"{_root(spark, lake_root, 'table_create')}/silver"
+    name = "silver_" + path.rsplit("-", 1)[-1].split("/")[0]
+    tables.ensure_table(spark, name, SILVER_SCHEMA, path, BREWERIES.partition_by)
+    table_order = spark.table(name).columns  # partition columns come last in the catalog
+    silver_of_day(feed, latest_day(feed)).select(*table_order).write.insertInto(name)
+    tables.ensure_table(spark, name, SILVER_SCHEMA, path, BREWERIES.partition_by)
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*[f.name for f in SILVER_SCHEMA.fields])
+
+
 # --------------------------------------------------------------------------- the daily refresh
 
 
@@ -305,6 +322,8 @@ REPLACE_PARTITIONED_TABLE_SQL = SILVER_REFINE_SQL
 
 OVERWRITE_TABLE_SQL = GOLD_SQL
 
+TABLE_CREATE_IF_ABSENT_SQL = SILVER_REFINE_SQL
+
 READ_TABLE_SQL = f"SELECT * FROM ({SILVER_REFINE_SQL}) s WHERE state IN ('CALVERA', 'DISTRICT 9')"
 
 BACKFILL_REFRESH_SQL = f"""SELECT snapshot_date, state, brewery_type, CAST(count(*) AS INTEGER) AS brewery_quantity,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brewlake.functions import geo
 from brewlake.operators import fetch, profile, refine, sample
 from brewlake.plans.layers import default_stamp, resolve_day
-from brewlake.plans.sql_common import LATEST_DAY, clean_sql, key_sql
+from brewlake.plans.sql_common import LATEST_DAY, clean_sql, key_sql, silver_sql
 from brewlake.sources.feed import FeedTables, day_rows
 
 
@@ -128,6 +128,15 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct("id", rsd).alias("approx_ids"))
 
 
+def gold_type_pivot(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """A day's gold as one row per state: a column per documented brewery type, 'other', total."""
+    from brewlake.contract import BREWERY_TYPES
+    from brewlake.operators import summary
+
+    feed = _feed(spark, data_dir)
+    return summary.type_pivot(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))), BREWERY_TYPES)
+
+
 def stratified_sample(spark: SparkSession, data_dir: str, run_date=None, seed: int = 42) -> DataFrame:
     """A seeded review sample of a day's silver: ~1% of each state, at least five rows each."""
     feed = _feed(spark, data_dir)
@@ -151,6 +160,13 @@ def _geo_class_sql(lon: str = "longitude", lat: str = "latitude") -> str:
   ELSE 'valid' END"""
 
 
+_TYPES = ("micro", "brewpub", "planning", "closed", "regional", "contract", "large", "proprietor", "nano", "bar")
+
+GOLD_TYPE_PIVOT_SQL = "SELECT state, " + ", ".join(
+    f"count(*) FILTER (WHERE brewery_type = '{t}') AS {t}" for t in _TYPES) + \
+    ", count(*) FILTER (WHERE brewery_type NOT IN (" + ", ".join(f"'{t}'" for t in _TYPES) + \
+    f")) AS other, count(*) AS total FROM ({silver_sql()}) s GROUP BY state"
+
 CLEAN_TEXT_SQL = f"SELECT raw, {clean_sql('raw')} AS cleaned FROM (SELECT DISTINCT state AS raw FROM brewery_feed) d"
 
 NORMALIZE_STATE_SQL = f"""SELECT raw, {key_sql('raw')} AS state_key, rows FROM (

@@ -13,6 +13,7 @@ CASES = [
     ("replace_partitioned_table", refresh.replace_partitioned_table, refresh.REPLACE_PARTITIONED_TABLE_SQL),
     ("overwrite_table", refresh.overwrite_table, refresh.OVERWRITE_TABLE_SQL),
     ("read_table", refresh.read_table, refresh.READ_TABLE_SQL),
+    ("table_create_if_absent", refresh.table_create_if_absent, refresh.TABLE_CREATE_IF_ABSENT_SQL),
     ("backfill_refresh", refresh.backfill_refresh, refresh.BACKFILL_REFRESH_SQL),
     ("quality_report", refresh.quality_report, refresh.QUALITY_REPORT_SQL),
     ("incremental_gold_refresh", refresh.incremental_gold_refresh, refresh.INCREMENTAL_GOLD_REFRESH_SQL),

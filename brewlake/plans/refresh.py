@@ -241,7 +241,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_date=None, at=None,
 # --------------------------------------------------------------------------- backfill and incremental gold
 
 
-def backfill_refresh(spark: SparkSession, data_dir: str, at=None, lake_root=None) -> DataFrame:
+def backfill_refresh(spark: SparkSession, data_dir: str, at=None, lake_root=None, days=None) -> DataFrame:
     """Silver and gold for every snapshot day, each day from its own rows, in one pass.
 
     Gold is stored partitioned by snapshot day with dynamic partition overwrite, so rerunning a
@@ -250,6 +250,8 @@ def backfill_refresh(spark: SparkSession, data_dir: str, at=None, lake_root=None
     """
     feed = FeedTables(spark, data_dir).feed()
     at = at if at is not None else default_stamp(latest_day(feed))
+    if days is not None:  # rerun only these days; other days' partitions stay as stored
+        feed = feed.filter(F.col("snapshot_date").isin([as_date(d) for d in days]))
     root = _root(spark, lake_root, "backfill")
     silver = refine.refine_rows(feed, keep=("snapshot_date",))
     verdicts = quality.daily_verdicts(feed, silver)

@@ -133,3 +133,32 @@ def test_stamp_default_is_one_value_per_write(spark, sf001):
     df = stamp(spark.read.parquet(f"{sf001}/brewery_feed.parquet"))
     assert df.select("dt_ingestion").distinct().count() == 1
     assert summary.count_by(df, ["dt_ingestion"]).count() == 1
+
+
+def test_relanding_a_day_leaves_only_its_new_files(spark, sf001, tmp_path):
+    from brewlake.session import HadoopFs
+    from brewlake.sources.landing import land_pages, read_day_files
+
+    pages = spark.read.parquet(f"{sf001}/feed_pages.parquet")
+    root = str(tmp_path / "bronze")
+    land_pages(spark, pages.filter("snapshot_date = date'2026-12-02'"), root, str(tmp_path / "r1"))
+    day3 = pages.filter("snapshot_date = date'2026-12-03'")
+    land_pages(spark, day3, root, str(tmp_path / "r2"))
+    land_pages(spark, day3.filter("page <= 2").dropDuplicates(["page"]), root, str(tmp_path / "r3"))
+    fs = HadoopFs(spark, root)
+    assert fs.list_names(f"{root}/2026/12/03") == ["page_1.json", "page_2.json"]
+    assert len(fs.list_names(f"{root}/2026/12/02")) == pages.filter("snapshot_date = date'2026-12-02'").count()
+    back = read_day_files(spark, root, dt.date(2026, 12, 3))
+    assert sorted(r.page for r in back.collect()) == [1, 2]
+
+
+def test_backfill_rerun_of_one_day_replaces_only_that_day(spark, sf001, tmp_path):
+    lake = str(tmp_path)
+    full = {(r.snapshot_date, r.state, r.brewery_type): r.dt_ingestion
+            for r in refresh.backfill_refresh(spark, sf001, lake_root=lake).collect()}
+    later = dt.datetime(2027, 1, 1)
+    again = refresh.backfill_refresh(spark, sf001, at=later, lake_root=lake, days=["2026-11-25"]).collect()
+    assert {(r.snapshot_date, r.state, r.brewery_type) for r in again} == set(full)
+    for r in again:
+        expected = later if r.snapshot_date == dt.date(2026, 11, 25) else full[(r.snapshot_date, r.state, r.brewery_type)]
+        assert r.dt_ingestion == expected

@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 from brewlake.contract import BREWERIES, GOLD_SCHEMA, RECORD_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from brewlake.functions.columns import stamp, to_int_checked
 from brewlake.operators import quality, refine, summary
-from brewlake.plans.bronze import quarantine
+from brewlake.plans.bronze import _CONTRACT_LIST, _is_valid_sql, quarantine
 from brewlake.plans.layers import GOLD_SQL, SILVER_REFINE_SQL, default_stamp, gold_of_day, silver_of_day
-from brewlake.plans.sql_common import LATEST_DAY, RECORD_COLUMNS, silver_sql, stamp_sql
+from brewlake.plans.sql_common import LATEST_DAY, RECORD_COLUMNS, key_sql, silver_sql, stamp_sql
 from brewlake.session import HadoopFs, new_work_dir
 from brewlake.sources import json_pages as jp
 from brewlake.sources import tables
@@ -359,3 +359,51 @@ changed AS (SELECT DISTINCT state FROM ((SELECT * FROM d EXCEPT ALL SELECT * FRO
 SELECT state, brewery_type, CAST(count(*) AS INTEGER) AS brewery_quantity,
   CASE WHEN state IN (SELECT state FROM changed) THEN {stamp_sql()} ELSE {stamp_sql(_PREV_DAY)} END AS dt_ingestion
 FROM d GROUP BY state, brewery_type"""
+
+# One day of page files (the latest day of feed_pages) taken through the three gates; each later
+# layer's checks appear only when every check before it passed.
+_DAY_GATES = f"""WITH latest AS (
+    SELECT * FROM feed_pages WHERE snapshot_date = (SELECT max(snapshot_date) FROM feed_pages)
+    QUALIFY row_number() OVER (PARTITION BY page ORDER BY landed_at DESC) = 1),
+objs AS (SELECT unnest(json_extract(body, '$[*]')) AS e FROM latest WHERE {_is_valid_sql()}),
+keys AS (SELECT DISTINCT unnest(json_keys(e)) AS field FROM objs),
+bronze AS (
+  SELECT 1 AS step, 'bronze' AS layer, 'not_empty' AS check_name,
+    CASE WHEN (SELECT count(*) FROM objs) > 0 THEN 0 ELSE 1 END AS v
+  UNION ALL
+  SELECT 2, 'bronze', 'required_columns', (SELECT count(*) FROM (SELECT unnest({_CONTRACT_LIST}) AS f) c
+                                           WHERE f NOT IN (SELECT field FROM keys))),
+recs AS (SELECT json_extract_string(e, '$.id') AS id, json_extract_string(e, '$.brewery_type') AS brewery_type,
+           {key_sql("json_extract_string(e, '$.state')")} AS state FROM objs),
+silver AS (SELECT * FROM recs WHERE state <> '' AND id <> '' AND brewery_type <> ''),
+silver_checks AS (
+  SELECT 3 AS step, 'silver' AS layer, 'not_empty' AS check_name,
+    CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS v FROM silver
+  UNION ALL
+  SELECT 4, 'silver', 'unique_key', count(*) FROM (SELECT id FROM silver GROUP BY id HAVING count(*) > 1) d),
+gold AS (SELECT state, brewery_type, count(*) AS q FROM silver GROUP BY state, brewery_type),
+gold_checks AS (
+  SELECT 5 AS step, 'gold' AS layer, 'not_empty' AS check_name,
+    CASE WHEN (SELECT count(*) FROM silver) > 0 THEN 0 ELSE 1 END AS v
+  UNION ALL
+  SELECT 6, 'gold', 'unique_key', count(*) FROM (SELECT state, brewery_type FROM gold GROUP BY ALL HAVING count(*) > 1) d
+  UNION ALL
+  SELECT 7, 'gold', 'no_nulls', coalesce(sum(CAST(state IS NULL AS INT) + CAST(brewery_type IS NULL AS INT)
+                                         + CAST(q IS NULL AS INT)), 0) FROM gold),
+bronze_ok AS (SELECT bool_and(v = 0) AS ok FROM bronze),
+silver_ok AS (SELECT bool_and(v = 0) AS ok FROM silver_checks),
+gold_ok AS (SELECT bool_and(v = 0) AS ok FROM gold_checks)"""
+
+MEDALLION_REFRESH_SQL = _DAY_GATES + """
+SELECT layer, check_name, v = 0 AS passed, CAST(v AS BIGINT) AS violations FROM (
+  SELECT * FROM bronze
+  UNION ALL SELECT * FROM silver_checks WHERE (SELECT ok FROM bronze_ok)
+  UNION ALL SELECT * FROM gold_checks WHERE (SELECT ok FROM bronze_ok) AND (SELECT ok FROM silver_ok)) c"""
+
+REFRESH_RESTART_SQL = _DAY_GATES + """
+SELECT 'bronze_files' AS layer, CAST(count(*) AS BIGINT) AS n_rows FROM latest
+UNION ALL
+SELECT 'silver', CAST(CASE WHEN (SELECT ok FROM bronze_ok) THEN (SELECT count(*) FROM silver) ELSE 0 END AS BIGINT)
+UNION ALL
+SELECT 'gold', CAST(CASE WHEN (SELECT ok FROM bronze_ok) AND (SELECT ok FROM silver_ok) AND (SELECT ok FROM gold_ok)
+                         THEN (SELECT count(*) FROM gold) ELSE 0 END AS BIGINT)"""

@@ -17,6 +17,8 @@ CASES = [
     ("backfill_refresh", refresh.backfill_refresh, refresh.BACKFILL_REFRESH_SQL),
     ("quality_report", refresh.quality_report, refresh.QUALITY_REPORT_SQL),
     ("incremental_gold_refresh", refresh.incremental_gold_refresh, refresh.INCREMENTAL_GOLD_REFRESH_SQL),
+    ("medallion_refresh", refresh.medallion_refresh, refresh.MEDALLION_REFRESH_SQL),
+    ("refresh_restart", refresh.refresh_restart, refresh.REFRESH_RESTART_SQL),
 ]
 
 

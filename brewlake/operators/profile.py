@@ -125,10 +125,15 @@ def key_conflicts(df: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
     values are mixed; both tests keep constant state per group, so a key with very many rows
     costs no more memory than any other.
     """
+    keyed = df.filter(_present("id"))
+    # Only keys carried by several rows can conflict: find them with a cheap count first, so the
+    # wide per-field aggregate runs over repeated keys only.
+    repeated = (keyed.groupBy("snapshot_date", "id").agg(F.count(F.lit(1)).alias("k"))
+                .filter(F.col("k") > 1).select("snapshot_date", "id"))
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in fields:
         aggs += [F.min(f).alias(f"{f}__min"), F.max(f).alias(f"{f}__max"), F.count(f).alias(f"{f}__n")]
-    grouped = df.filter(_present("id")).groupBy("snapshot_date", "id").agg(*aggs).filter(F.col("rows") > 1)
+    grouped = keyed.join(repeated, ["snapshot_date", "id"], "left_semi").groupBy("snapshot_date", "id").agg(*aggs)
     flags = [
         F.when((F.col(f"{f}__min") != F.col(f"{f}__max"))
                | ((F.col(f"{f}__n") > 0) & (F.col(f"{f}__n") < F.col("rows"))), F.lit(f))

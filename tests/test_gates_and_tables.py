@@ -162,3 +162,9 @@ def test_backfill_rerun_of_one_day_replaces_only_that_day(spark, sf001, tmp_path
     for r in again:
         expected = later if r.snapshot_date == dt.date(2026, 11, 25) else full[(r.snapshot_date, r.state, r.brewery_type)]
         assert r.dt_ingestion == expected
+
+
+def test_page_quarantine_rerun_adds_no_copies(spark, sf001, tmp_path):
+    first = bronze.page_quarantine(spark, sf001, lake_root=str(tmp_path)).count()
+    again = bronze.page_quarantine(spark, sf001, lake_root=str(tmp_path)).count()
+    assert first == again > 0

@@ -138,26 +138,31 @@ def count_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_share_per_state(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Each brewery type's share of its state's silver rows on a day."""
     feed = FeedTables(spark, data_dir).feed()
     return summary.type_shares(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))))
 
 
 def state_type_rollup(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """A day's gold counts with a subtotal per state and one grand total."""
     feed = FeedTables(spark, data_dir).feed()
     return summary.state_type_rollup(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str, run_date=None, n: int = 5) -> DataFrame:
+    """The cities with the most distinct breweries in each state on a day."""
     feed = FeedTables(spark, data_dir).feed()
     return summary.top_cities(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))), n)
 
 
 def state_partition_skew(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """How a day's silver rows spread over state partitions, exposing the hot state."""
     feed = FeedTables(spark, data_dir).feed()
     return summary.partition_skew(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))))
 
 
 def name_token_counts(spark: SparkSession, data_dir: str, run_date=None, n: int = 20) -> DataFrame:
+    """The most frequent words in brewery names for each brewery type on a day."""
     feed = FeedTables(spark, data_dir).feed()
     return summary.name_tokens(refine.refine_rows(day_rows(feed, resolve_day(feed, run_date))), n)
 

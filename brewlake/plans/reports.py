@@ -58,59 +58,73 @@ def geo_grid_counts(spark: SparkSession, data_dir: str, run_date=None) -> DataFr
 
 
 def postal_code_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct ids per (country, postal-code shape), exposing unexpected formats."""
     return profile.postal_formats(_feed(spark, data_dir))
 
 
 def phone_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw phone with its digits, whether it has ten of them, and its row count."""
     return profile.phone_digits(_feed(spark, data_dir))
 
 
 def website_hosts(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Distinct breweries and rows per normalized website host on a day."""
     feed = _feed(spark, data_dir)
     return profile.website_hosts(day_rows(feed, resolve_day(feed, run_date)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, empty, blank, distinct, length and non-ASCII statistics for every record field."""
     return profile.column_profile(_feed(spark, data_dir))
 
 
 def state_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state spellings grouped by the key they clean to, with rows and countries."""
     return profile.state_variants(_feed(spark, data_dir))
 
 
 def type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw brewery_type with its count, folded form and whether it is canonical."""
     return profile.type_vocabulary(_feed(spark, data_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows repeated exactly in every column, with their number of copies."""
     return profile.exact_duplicate_rows(_feed(spark, data_dir))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids served more than once on a day with differing values, naming the fields."""
     return profile.key_conflicts(_feed(spark, data_dir))
 
 
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: raw rows, distinct ids, pages, late rows, refined and rejected rows."""
     return profile.snapshot_row_counts(_feed(spark, data_dir))
 
 
 def brewery_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id: first and last day served, days present, missing days between, rows."""
     return profile.lifespans(_feed(spark, data_dir))
 
 
 def late_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page landings written after their snapshot day ended, with minutes late."""
     return profile.late_landings(_feed(spark, data_dir))
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: requests, retries, failures by kind and pages never fetched successfully."""
     return fetch.retry_summary(FeedTables(spark, data_dir).fetch_log())
 
 
 def fetch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successful requests, the slowest, and approximate p50/p95/p99 times."""
     return fetch.latency_quantiles(FeedTables(spark, data_dir).fetch_log())
 
 
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and page: records the last successful response reported against records landed."""
     tables = FeedTables(spark, data_dir)
     return fetch.completeness(tables.fetch_log(), tables.feed())
 

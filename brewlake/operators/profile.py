@@ -145,18 +145,31 @@ def key_conflicts(df: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
 
 
 def snapshot_row_counts(df: DataFrame) -> DataFrame:
-    """Per day: raw rows, distinct ids, pages, late rows, refined rows and rejected rows."""
+    """Per day: raw rows, distinct ids, pages, late rows, refined rows and rejected rows.
+
+    Each distinct count is its own two-phase aggregate over (day, value) and the per-day results
+    are joined, instead of several DISTINCT aggregates in one pass (which would copy every raw row
+    once per distinct column).
+    """
     refined = _present(F.upper(clean_text("state"))) & _present("id") & _present("brewery_type")
     late = F.to_date("landed_at") > F.col("snapshot_date")
     per_day = df.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.countDistinct(F.when(_present("id"), F.col("id"))).alias("distinct_ids"),
-        F.countDistinct("page").alias("pages"),
         F.count_if(late).alias("late_rows"),
         F.count_if(refined).alias("silver_rows"),
     )
-    return per_day.select("snapshot_date", "raw_rows", "distinct_ids", "pages", "late_rows", "silver_rows",
-                          (F.col("raw_rows") - F.col("silver_rows")).alias("rejected_rows"))
+    ids = (df.filter(_present("id")).groupBy("snapshot_date", "id").agg(F.lit(1).alias("x"))
+           .groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("distinct_ids")))
+    pages = (df.groupBy("snapshot_date", "page").agg(F.lit(1).alias("x"))
+             .filter(F.col("page").isNotNull())
+             .groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("pages")))
+    joined = per_day.join(ids, "snapshot_date", "left").join(pages, "snapshot_date", "left")
+    return joined.select(
+        "snapshot_date", "raw_rows",
+        F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
+        F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
+        "late_rows", "silver_rows",
+        (F.col("raw_rows") - F.col("silver_rows")).alias("rejected_rows"))
 
 
 def lifespans(df: DataFrame) -> DataFrame:

@@ -37,7 +37,3 @@ def to_int_checked(c: Column | str) -> Column:
         c.isNotNull() & ((c > INT_MAX) | (c < INT_MIN)),
         F.raise_error(F.concat(F.lit("count does not fit a 32-bit integer: "), c.cast("string"))),
     ).otherwise(c).cast("int")
-
-
-def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp")

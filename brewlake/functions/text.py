@@ -95,7 +95,3 @@ def ascii_lower(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """Non-empty and made only of Unicode white space."""
     return (F.length(_col(c)) > 0) & _col(c).rlike(r"^[\p{IsWhite_Space}]+$")
-
-
-def is_empty_or_null(c: Column | str) -> Column:
-    return _col(c).isNull() | (_col(c) == "")

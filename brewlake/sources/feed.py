@@ -33,11 +33,6 @@ def latest_day(df: DataFrame, column: str = "snapshot_date") -> dt.date:
     return day
 
 
-def previous_day(df: DataFrame, day: dt.date, column: str = "snapshot_date") -> dt.date | None:
-    """The snapshot day just before ``day`` present in the table, or None."""
-    return df.filter(F.col(column) < F.lit(day)).agg(F.max(column)).first()[0]
-
-
 def day_rows(df: DataFrame, run_date: dt.date | str, column: str = "snapshot_date") -> DataFrame:
     """Rows of one snapshot day; the filter reaches the Parquet scan as a pushed predicate."""
     return df.filter(F.col(column) == F.lit(as_date(run_date)))

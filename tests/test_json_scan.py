@@ -90,3 +90,14 @@ def test_quote_numbers_leaves_strings_alone(spark):
     r = df.select(jp.parse_records("body", ("a", "b", "c", "d")).alias("r")).first()["r"][0]
     assert (r["a"], r["b"], r["c"], r["d"]) == ("-97.50", 'x: 12, "q" 3', None, "1e5")
     assert df.select(F.length(jp.quote_numbers("body"))).first()[0] == len(body) + 4
+
+
+def test_row_count_counts_objects_of_arrays_and_only_unparsable_pages(spark, tmp_path):
+    # Made-up bodies: a bare object, a mixed array, a truncated array and an empty array.
+    bodies = ['{"a": 1}', '[{"a": 1}, 2, {"b": 3}]', '[{"a": 1}', "[]"]
+    rows = [(dt.date(2026, 1, 1), i, f"page_{i}.json", dt.datetime(2026, 1, 1, 1), b)
+            for i, b in enumerate(bodies, start=1)]
+    spark.createDataFrame(rows, "snapshot_date date, page int, file_name string, landed_at timestamp, body string") \
+        .write.parquet(str(tmp_path / "feed_pages.parquet"))
+    got = bronze.row_count(spark, str(tmp_path)).collect()
+    assert [(r.snapshot_date, r.n_records, r.invalid_pages) for r in got] == [(dt.date(2026, 1, 1), 2, 1)]

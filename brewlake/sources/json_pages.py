@@ -6,10 +6,9 @@ native Spark SQL:
 * validity uses ``try_parse_json`` (Variant) once per body - a body is valid when it parses and is
   an array whose elements are all objects (``[]`` is valid);
 * records are parsed with ``from_json`` against a declared all-text schema.  Spark's JSON reader
-  turns a bare number such as ``-97.50`` into ``-97.5`` when it is read as text, so numbers are
-  first quoted where they stand: the body is split into string tokens and the text between them,
-  and numbers in the latter are wrapped in quotes.  The regular expressions use possessive
-  quantifiers, so very long values do not recurse;
+  turns a bare number such as ``-97.50`` into ``-97.5`` when it is read as text, so member values
+  that are bare numbers are first wrapped in quotes where they stand, by one regular expression
+  with possessive quantifiers (linear, and safe on very long values);
 * field discovery and value kinds (string, number, null) come from the Variant form, where a key
   whose values are all null is still a key.
 
@@ -24,10 +23,9 @@ from pyspark.sql import types as T
 
 from brewlake.contract import RECORD_FIELDS
 
-# A JSON string token (escapes included) or a run of text outside strings.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_TOKENS = _JSON_STRING + r'|[^"]++'
 _NUMBER = r'-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?'
+# A key's closing quote (after an even run of backslashes), the colon, then a bare number.
+_MEMBER_NUMBER = r'(?<!\\)((?:\\\\)*+"\s*+:\s*+)(' + _NUMBER + r')(?=\s*+[,}\]])'
 
 VALID = "valid"
 INVALID_JSON = "invalid_json"
@@ -71,11 +69,14 @@ def is_valid_body(body: Column | str) -> Column:
 
 
 def quote_numbers(body: Column | str) -> Column:
-    """The body with every bare JSON number wrapped in quotes, so it is read as written."""
-    tokens = F.regexp_extract_all(_col(body), F.lit(_TOKENS), 0)
-    fixed = F.transform(
-        tokens, lambda t: F.when(t.startswith('"'), t).otherwise(F.regexp_replace(t, _NUMBER, '"$0"')))
-    return F.array_join(fixed, "")
+    """The body with every bare JSON number that is an object member's value wrapped in quotes.
+
+    In valid JSON a quote that is not escaped (preceded by an even run of backslashes) and is
+    followed by a colon can only close an object key, so a number right after it is a member
+    value; numbers inside string values are never touched.  One ``regexp_replace`` with
+    possessive quantifiers, so it is linear in the body and safe on very long values.
+    """
+    return F.regexp_replace(_col(body), _MEMBER_NUMBER, "$1\"$2\"")
 
 
 def record_schema(fields=RECORD_FIELDS) -> T.ArrayType:

@@ -101,3 +101,20 @@ def test_row_count_counts_objects_of_arrays_and_only_unparsable_pages(spark, tmp
         .write.parquet(str(tmp_path / "feed_pages.parquet"))
     got = bronze.row_count(spark, str(tmp_path)).collect()
     assert [(r.snapshot_date, r.n_records, r.invalid_pages) for r in got] == [(dt.date(2026, 1, 1), 2, 1)]
+
+
+def test_numbers_as_written_with_escapes_and_lookalikes(spark):
+    # Made-up bodies: number-like text inside strings, escaped quotes and backslashes, keys
+    # ending in a backslash, exponents, negative zero and whitespace around colons.
+    bodies = [
+        '[{"a": -0.0, "b": "x\\": 12,", "c\\\\": 5, "d" :  1.50e+3 , "e": "\\\\\\": 7"}]',
+        '[ {"a":0,"b":"1","c\\\\":-12.000,"d":null,"e":"q: 3}"} ]',
+    ]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    fields = ("a", "b", "c\\", "d", "e")
+    got = [tuple(r) for row in df.select(jp.parse_records("body", fields).alias("r")).collect() for r in row["r"]]
+    want = []
+    for b in bodies:
+        for o in json.loads(b, parse_float=str, parse_int=str):
+            want.append(tuple(None if o.get(f) is None else str(o.get(f)) for f in fields))
+    assert got == want

@@ -75,23 +75,33 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once per application).
 
     Steps that run Python on executors (page-file writers, the paged source) call this; the
-    package is zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    package is zipped in memory, written to the shared folder and added with
+    ``SparkContext.addPyFile``.
     """
+    import io
     import os
     import zipfile
 
+    from pyarrow import fs as pafs
+
     import brewlake
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(brewlake.__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="brewlake-pkg-"), "brewlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'package')}/brewlake.zip"
+    uri = target if "://" in target else "file://" + target
+    filesystem, path = pafs.FileSystem.from_uri(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

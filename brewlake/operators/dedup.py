@@ -2,10 +2,7 @@
 
 Grouping evidence never emits all pairs of a group: every member is linked to the group's
 smallest id (a star), so a group of ``k`` ids costs ``k`` edges.  Clusters are the connected
-components of those edges, found by min-label propagation with pointer jumping: each round every
-id takes the smallest label among itself and its neighbours, then the label of its label.  Rounds
-run until nothing changes; every round's labels are checkpointed to the shared folder, so lineage
-stays one round deep and a lost executor never recomputes earlier rounds.
+components of those edges.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions.text import digits_only, match_key
-from brewlake.session import shared_root
+from brewlake.operators.components import connected_components
 
 
 def name_groups(silver: DataFrame) -> DataFrame:
@@ -47,29 +44,6 @@ def evidence_edges(silver: DataFrame) -> DataFrame:
     return members.join(roots, "g").filter(F.col("id") != F.col("root")).select("id", "root").distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component) for every id on an edge; the component is its smallest id."""
-    shared_root(spark)  # makes sure a checkpoint folder is set
-    both = edges.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(
-        edges.select(F.col("root").alias("a"), F.col("id").alias("b"))).distinct().checkpoint()
-    labels = (both.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("id"), F.least("a", "m").alias("label")).checkpoint())
-    for _ in range(max_rounds):
-        from_neighbours = (both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")), "b")
-                           .groupBy("a").agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(from_neighbours, labels["id"] == from_neighbours["a"], "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parents = stepped.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (stepped.join(parents, stepped["label"] == parents["pid"], "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def clusters(spark: SparkSession, silver: DataFrame) -> DataFrame:
     """(id, cluster_id, cluster_size) for ids in a cluster of two or more."""
     comp = connected_components(spark, evidence_edges(silver))

@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import bloom_fingerprint, line_rules, packing, rank_queue_bpe, token_files, wrapper_induction
+from brewlake.llm import bloom_fingerprint, jaccard_join, line_rules, ngram_quality, packing, personal_data, phrase_dedup, rank_queue_bpe, token_files, wrapper_induction
 from brewlake.session import new_work_dir
 
 
@@ -75,3 +75,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it passes the quality rules."""
     return line_rules.judge_documents(table(spark, data_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their runs of three words, directly or through others."""
+    return jaccard_join.link_documents(table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of documents that people have labelled as good."""
+    return table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of every document, and whether it is within what trusted documents of its language have."""
+    return ngram_quality.judge_quality(table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in personal_data.KINDS]
+    counts = [(F.size("base") - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, personal_data.KINDS, strict=True)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.concat("base", "learned")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that earlier ones have."""
+    found = phrase_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

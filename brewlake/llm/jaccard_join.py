@@ -37,7 +37,7 @@ def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def shingle_table(docs: DataFrame, words: int, path: str) -> DataFrame:
-    """Writes each document's shingles and reads them back."""
+    """Stores each document's shingles in buckets of ids, so that joins by id leave them where they are."""
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in lists:
@@ -45,8 +45,11 @@ def shingle_table(docs: DataFrame, words: int, path: str) -> DataFrame:
             yield [(i, len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0, s.tobytes())
                    for (i, _), s in zip(rows, sets, strict=True)]
 
-    map_rows(docs, "doc_id long, n long, set_key long, shingles binary", work).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = "shingles_" + path.rsplit("-", 1)[1].replace("/", "_")
+    sets = map_rows(docs.repartition(buckets, "doc_id"), "doc_id long, n long, set_key long, shingles binary", work)
+    sets.write.option("path", path).bucketBy(buckets, "doc_id").saveAsTable(name)
+    return docs.sparkSession.table(name)
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:

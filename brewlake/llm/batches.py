@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from brewlake.session import ship_package
 
 
+#: Rows that are handed to Python together take no more than this, unless it is one row.
+MOST_BYTES = 2_000_000
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
     """Only the named columns, with a missing text as the empty one."""
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
@@ -19,7 +23,10 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: str) -> Data
 
 def map_rows(df: DataFrame, schema: str, work: Callable[[Iterator[list[tuple]]], Iterator[list[tuple]]],
              rows: int = 500) -> DataFrame:
-    """``work`` turns lists of at most ``rows`` input rows into lists of output rows, task by task."""
+    """``work`` turns lists of at most ``rows`` input rows into lists of output rows, task by task.
+
+    Lists of large rows are shorter, so that their memory is bounded; a single row may be of any size.
+    """
     ship_package(df.sparkSession)
     target = df.sparkSession.createDataFrame([], schema).schema
 
@@ -28,10 +35,18 @@ def map_rows(df: DataFrame, schema: str, work: Callable[[Iterator[list[tuple]]],
 
         arrow = to_arrow_schema(target)
 
+        def halves(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            if part.num_rows > 1 and part.nbytes > MOST_BYTES:
+                yield from halves(part.slice(0, part.num_rows // 2))
+                yield from halves(part.slice(part.num_rows // 2))
+            else:
+                yield part
+
         def lists() -> Iterator[list[tuple]]:
             for batch in batches:
                 for at in range(0, batch.num_rows, rows):
-                    yield list(zip(*[c.to_pylist() for c in batch.slice(at, rows).columns], strict=True))
+                    for part in halves(batch.slice(at, rows)):
+                        yield list(zip(*[c.to_pylist() for c in part.columns], strict=True))
 
         for out in work(lists()):
             if out:

@@ -9,8 +9,7 @@ The difference filter compares short parity bitmaps: each shingle flips one bit,
 bits than the sets do in shingles. A group has the bitmap of its head, the member with the smallest id, and a radius,
 the most bits in which a member differs from the head. No similar pair is lost.
 
-Many near copies of one text would still give very many pairs. So the first pass takes for each group only its first
-partner in a list, and links members to their heads, which connects most copies. The second takes all pairs that the first
+Many near copies of one text would still give very many pairs. So the first pass takes one partner for each group, and links members to their heads, which connects most copies. The second takes all pairs that the first
 has not connected.
 """
 
@@ -111,7 +110,10 @@ def radii(members: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> DataFrame:
-    """Pairs of groups within each list that may have similar members and differ in ``label``."""
+    """Pairs of groups within each list that may have similar members and differ in ``label``.
+
+    With ``first_only``, each group has one partner at most: of its first ones in each list, the most frequent.
+    """
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         held: list[tuple] = []
@@ -146,19 +148,12 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
         if len(held) > 1:
             yield from pairs_of(held)
 
-    def merged(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        seen: set[tuple] = set()
-        for rows in work(lists):
-            new = [r for r in rows if r not in seen]
-            seen.update(new)
-            if len(seen) > 200_000:
-                seen.clear()
-            if new:
-                yield new
-
     columns = ["shingle", "head", "n", "label", "radius", "bitmap"]
     in_order = lists_of.select(*columns).repartition("shingle").sortWithinPartitions("shingle", "n", "head")
-    return map_rows(in_order, "a long, b long", merged, rows=5000).distinct()
+    found = map_rows(in_order, "a long, b long", work, rows=5000).groupBy("a", "b").agg(F.count("*").alias("lists"))
+    if first_only:
+        return found.groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", "b")
+    return found.select("a", "b")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

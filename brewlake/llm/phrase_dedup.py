@@ -82,7 +82,7 @@ def shared_triggers(docs: DataFrame, length: int) -> DataFrame:
 
     Hashes travel in blocks, a few for each task and range of hashes, not as rows of their own.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         ids, owners, hashes, count = [], [], [], 0
@@ -108,7 +108,7 @@ def shared_triggers(docs: DataFrame, length: int) -> DataFrame:
                 hashes.append(found)
                 ids += [i for i, _ in rows]
                 count += len(found)
-            if count > 1_000_000:
+            if count > 500_000:
                 yield packed()
                 ids, owners, hashes, count = [], [], [], 0
         if count:
@@ -141,7 +141,7 @@ def shared_triggers(docs: DataFrame, length: int) -> DataFrame:
             yield shared()
 
     sent = map_rows(docs.select("doc_id", "data"), "part int, ids binary, owners binary, hashes binary", blocks, rows=200)
-    by_range = sent.repartition(ranges, "part").sortWithinPartitions("part")
+    by_range = sent.repartition("part").sortWithinPartitions("part")
     return (map_rows(by_range, "doc_id long, hashes binary", common, rows=20).groupBy("doc_id")
             .agg(F.collect_list("hashes").alias("triggers")))
 

@@ -206,10 +206,21 @@ def encode_documents(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id"
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         encoder = load_ranks(ranks_file)
-        for rows in lists:
-            yield [(i, ids) for (i, _), ids in zip(rows, encoder.encode([t for _, t in rows]), strict=True)]
+        waiting, size = [], 0
+
+        def encoded() -> list[tuple]:
+            return [(i, ids) for (i, _), ids in zip(waiting, encoder.encode([t for _, t in waiting]), strict=True)]
+
+        for rows in lists:  # new words of many texts are encoded together
+            waiting += rows
+            size += sum(len(t) for _, t in rows)
+            if size > 6_000_000:
+                yield encoded()
+                waiting, size = [], 0
+        if waiting:
+            yield encoded()
 
-    return map_rows(id_and_text(docs, id_col, text_col), "doc_id long, ids binary", work, rows=5000)
+    return map_rows(id_and_text(docs, id_col, text_col), "doc_id long, ids binary", work)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -89,12 +89,15 @@ def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort([s, levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)]])
                 prefix = s[order[:n - least_shared(n, percent) + 1]]
                 bits = np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+                size = 64 << int(n).bit_length()
+                wide = np.bincount((s % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 group = mix(np.array([mix(prefix).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]
-                out.append((doc_id, n, key, int(group), prefix.view(np.int64).tolist(), np.packbits(bits.astype(bool)).tobytes()))
+                out.append((doc_id, n, key, int(group), prefix.view(np.int64).tolist(), np.packbits(bits.astype(bool)).tobytes(),
+                            np.packbits(wide.astype(bool)).tobytes()))
             yield out
 
     return map_rows(sets.where("n > 0").select("doc_id", "n", "set_key", "shingles"),
-                    "doc_id long, n long, set_key long, prefix_group long, prefix array<long>, bitmap binary", work)
+                    "doc_id long, n long, set_key long, prefix_group long, prefix array<long>, bitmap binary, wide binary", work)
 
 
 def radii(members: DataFrame, heads: DataFrame) -> DataFrame:
@@ -156,6 +159,26 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
     return found.select("a", "b")
 
 
+def likely(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by bitmaps as wide as the sets are large, a small part of the size of the sets."""
+
+    def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
+        for rows in lists:
+            out = []
+            for a, b, n, m, x, y in rows:
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                while len(x) != len(y):  # half as wide a bitmap is the difference of the two halves
+                    x, y = (x, y) if len(x) > len(y) else (y, x)
+                    x = x[:len(x) // 2] ^ x[len(x) // 2:]
+                if int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= (n + m) * (100 - percent):
+                    out.append((a, b))
+            yield out
+
+    side = prefixes.select("doc_id", "n", "wide")
+    both = pairs.join(side.toDF("a", "n", "x"), "a").join(side.toDF("b", "m", "y"), "b")
+    return map_rows(both.select("a", "b", "n", "m", "x", "y"), "a long, b long", work)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar."""
 
@@ -192,9 +215,9 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     copies = prefixes.join(same, ["set_key", "n"]).select("doc_id", "first")
     one = prefixes.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     heads_of = one.groupBy("prefix_group", "n").agg(F.min("doc_id").alias("head"))
-    one.join(heads_of, ["prefix_group", "n"]).select("doc_id", "head", "n", "bitmap", "prefix").write.parquet(f"{work}/members")
+    one.join(heads_of, ["prefix_group", "n"]).select("doc_id", "head", "n", "bitmap", "prefix", "wide").write.parquet(f"{work}/members")
     members = spark.read.parquet(f"{work}/members")
-    heads = members.where("doc_id = head").drop("doc_id")
+    heads = members.where("doc_id = head").drop("doc_id", "wide")
     entries = heads.select("head", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
     wide = radii(members, members.where("doc_id = head"))
@@ -205,7 +228,7 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     of_groups = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     candidate_pairs(lists_of.withColumn("label", F.col("head")), percent, True).union(of_groups).write.parquet(f"{work}/first")
     first = spark.read.parquet(f"{work}/first")
-    verified(first, sets, percent).write.parquet(f"{work}/links")
+    verified(likely(first, members, percent), sets, percent).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
     found = connected_components(spark, links).select(F.col("id").alias("doc_id"), "component")
@@ -220,7 +243,7 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     rest = (pairs.withColumnsRenamed({"a": "head_a", "b": "head_b"}).join(placed.toDF("a", "head_a", "label_a"), "head_a")
             .join(placed.toDF("b", "head_b", "label_b"), "head_b").where("label_a != label_b").select("a", "b")
             .join(first, ["a", "b"], "left_anti"))
-    verified(rest, sets, percent).write.parquet(f"{work}/more")
+    verified(likely(rest, members, percent), sets, percent).write.parquet(f"{work}/more")
     every = copies.where("doc_id != first").union(links).union(spark.read.parquet(f"{work}/more"))
     components = connected_components(spark, every).select(F.col("id").alias("doc_id"), "component")
     return (sets.select("doc_id", "n").dropDuplicates(["doc_id"]).join(components, "doc_id", "left")

@@ -19,9 +19,11 @@ def stamp(df: DataFrame, at: dt.datetime | None = None, name: str = STAMP) -> Da
 
     The default is the run's start, read once on the driver and put into the plan as a literal,
     so the value cannot change when the rows are recomputed (a retried task, a second action).
-    A later layer calls this again and gets its own stamp.
+    A later layer calls this again and gets its own stamp.  A time without a zone is UTC.
     """
     when = at if at is not None else run_started_at()
+    if isinstance(when, dt.datetime) and when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)  # or it would be read in the driver's time zone
     return df.withColumn(name, F.lit(when).cast("timestamp"))
 
 

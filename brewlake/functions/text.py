@@ -66,7 +66,7 @@ def match_key(c: Column | str) -> Column:
 
 def word_tokens(c: Column | str) -> Column:
     """Maximal runs of Unicode letters or digits, lower-cased, as an array."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"[\p{L}\p{N}]+"), 0), lambda token: F.lower(token))
 
 
 def digits_only(c: Column | str) -> Column:

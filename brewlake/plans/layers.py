@@ -79,7 +79,7 @@ def required_field_rejects(spark: SparkSession, data_dir: str, lake_root=None) -
     rejected = refine.rejects(feed).select("snapshot_date", "page", "id", "state", "brewery_type", "reasons")
     path = f"{_lake(spark, lake_root, 'rejects')}/quarantine_records"
     rejected.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    return spark.read.parquet(path).select("snapshot_date", "page", "id", "state", "brewery_type", "reasons")
+    return spark.read.schema(rejected.schema).parquet(path).select(rejected.columns)
 
 
 def stamp_ingestion(spark: SparkSession, data_dir: str, run_date=None, at=None) -> DataFrame:

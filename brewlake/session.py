@@ -3,7 +3,8 @@
 Jobs that must write (landed page files, silver and gold tables, quarantine tables, stream
 progress) put their output under the shared folder the cluster names in ``spark.checkpoint.dir``.
 That folder is read from the session; only when it is unset (a local session, as in tests) is a
-fresh temporary folder created and registered as the checkpoint directory.
+fresh temporary folder created and registered as the checkpoint directory.  On a cluster the setting
+is required.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="brewlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -36,7 +38,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def run_started_at() -> dt.datetime:
     """The current instant in UTC, taken once on the driver, for one write's ingestion stamp."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class HadoopFs:
@@ -54,6 +56,14 @@ class HadoopFs:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return bool(self._fs.getFileStatus(self._Path(path)).isDirectory())
+
+    def write_new(self, path: str, data: bytes) -> None:
+        out = self._fs.create(self._Path(path), False)
+        out.write(data)
+        out.close()
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
@@ -82,8 +92,6 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    from pyarrow import fs as pafs
-
     import brewlake
 
     sc = spark.sparkContext
@@ -98,10 +106,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     target = f"{new_work_dir(spark, 'package')}/brewlake.zip"
-    uri = target if "://" in target else "file://" + target
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(buffer.getvalue())
+    HadoopFs(spark, target).write_new(target, buffer.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

@@ -3,8 +3,8 @@
 A page body is the text of one file: an indented JSON array of record objects.  Everything here is
 native Spark SQL:
 
-* validity uses ``try_parse_json`` (Variant) once per body - a body is valid when it parses and is
-  an array whose elements are all objects (``[]`` is valid);
+* a body is valid when the whole text is one JSON array whose elements are all objects (``[]`` is valid),
+  whatever its size;
 * records are parsed with ``from_json`` against a declared all-text schema.  Spark's JSON reader
   turns a bare number such as ``-97.50`` into ``-97.5`` when it is read as text, so member values
   that are bare numbers are first wrapped in quotes where they stand, by one regular expression
@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from brewlake.contract import RECORD_FIELDS
 
 _NUMBER = r'-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?'
-# A key's closing quote (after an even run of backslashes), the colon, then a bare number.
-_MEMBER_NUMBER = r'(?<!\\)((?:\\\\)*+"\s*+:\s*+)(' + _NUMBER + r')(?=\s*+[,}\]])'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# From where the last match ended: whole strings and other text up to a key, its colon and a bare number.
+_MEMBER_NUMBER = (r'(?s)\G((?:[^"]++|' + _STRING + r'(?!\s*+:\s*+[-0-9]))*+' + _STRING + r'\s*+:\s*+)('
+                  + _NUMBER + r')(?=\s*+[,}\]])')
 
 VALID = "valid"
 INVALID_JSON = "invalid_json"
@@ -54,13 +56,13 @@ def variant_elements(body: Column | str) -> Column:
 def body_status(body: Column | str) -> Column:
     """'valid', 'invalid_json' (does not parse) or 'not_array' (parses, but not an array of objects)."""
     b = _col(body)
-    parsed = as_variant(b)
-    elements = variant_elements(b)
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    # Spark's parser stops after the first complete value; a valid document also ends there.
-    whole = F.rtrim(b).endswith("]") | ~F.ltrim(b).startswith("[")
-    return (F.when(parsed.isNull() | ~whole, F.lit(INVALID_JSON))
-            .when(elements.isNull() | ~all_objects, F.lit(NOT_ARRAY))
+    # Spark's parser stops after the first complete value. With a second one behind it, the text is read to its end.
+    one_value = F.json_array_length(F.concat(F.lit("["), b, F.lit(',"end"]'))) == 2
+    objects = F.from_json(b, "array<map<string,string>>")
+    is_array = F.json_array_length(b).isNotNull() & F.ltrim(F.regexp_replace(F.substring(b, 1, 100), r"\s", "")).startswith("[")
+    all_objects = objects.isNotNull() & F.forall(objects, lambda o: o.isNotNull())
+    return (F.when(~F.coalesce(one_value, F.lit(False)), F.lit(INVALID_JSON))
+            .when(~(is_array & F.coalesce(all_objects, F.lit(False))), F.lit(NOT_ARRAY))
             .otherwise(F.lit(VALID)))
 
 
@@ -71,10 +73,9 @@ def is_valid_body(body: Column | str) -> Column:
 def quote_numbers(body: Column | str) -> Column:
     """The body with every bare JSON number that is an object member's value wrapped in quotes.
 
-    In valid JSON a quote that is not escaped (preceded by an even run of backslashes) and is
-    followed by a colon can only close an object key, so a number right after it is a member
-    value; numbers inside string values are never touched.  One ``regexp_replace`` with
-    possessive quantifiers, so it is linear in the body and safe on very long values.
+    Each match begins where the last one ended and passes over whole strings, so it can't begin inside
+    one, and text such as ``": 5, hi"`` stays as it is.  One ``regexp_replace`` with possessive
+    quantifiers, so it is linear in the body and safe on very long values.
     """
     return F.regexp_replace(_col(body), _MEMBER_NUMBER, "$1\"$2\"")
 

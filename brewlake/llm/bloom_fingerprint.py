@@ -161,9 +161,9 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     The document with the smallest id gets the text of the one with the largest. Null texts are empty. Documents are cut into
     ranges of ids; the largest document of a range also goes to the range above it, so no range waits for
-    another and each text moves once. Ids must be neither null nor repeated.
+    another and each text moves once. Rows with a null id are left out; of repeated ids one follows the other.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("doc_id is not null")
     n = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted({int(b) for b in rows.approxQuantile("doc_id", [k / n for k in range(1, n)], 0.2 / n)})
     below = F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("doc_id")) if bounds else F.array()

@@ -219,13 +219,13 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each document, ``kept`` being the bytes that are left of its text.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in a document with a smaller id. Strings are
-    those of the original texts and don't reach across documents. A null text is empty. Ids must be neither null nor repeated.
+    those of the original texts and don't reach across documents. A null text is empty. Rows with a null id are left out, repeated rows are cut alike.
     An empty table gives no rows. Other columns are not read. With ``as_text``, ``kept`` is a string without what is left of
     characters that were cut.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "phrases")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("data"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("data")).where("doc_id is not null")
     texts = rows.select("doc_id", F.sha2("data", 256).alias("text"), F.octet_length("data").alias("n_bytes")).where(f"n_bytes >= {length}")
     first = texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1")
     texts.join(first, "text").where("doc_id != first").select("doc_id", "n_bytes").write.parquet(f"{work}/copies")

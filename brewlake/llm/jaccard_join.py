@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from brewlake.llm.batches import id_and_text, map_rows
 from brewlake.llm.word_hashes import mix, shingle_sets
 from brewlake.operators.components import connected_components
-from brewlake.session import new_work_dir
+from brewlake.session import HadoopFs, new_work_dir
 
 COUNTERS = 1 << 20
 BITMAP_WORDS = 8
@@ -35,6 +35,10 @@ def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-n * percent // 100)
 
 
+def table_name(path: str) -> str:
+    return "shingles_" + path.rsplit("-", 1)[1].split("/")[0]
+
+
 def shingle_table(docs: DataFrame, words: int, path: str) -> DataFrame:
     """Stores each document's shingles in buckets of ids, so that joins by id leave them where they are."""
 
@@ -45,10 +49,9 @@ def shingle_table(docs: DataFrame, words: int, path: str) -> DataFrame:
                    for (i, _), s in zip(rows, sets, strict=True)]
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    name = "shingles_" + path.rsplit("-", 1)[1].replace("/", "_")
     sets = map_rows(docs.repartition(buckets, "doc_id"), "doc_id long, n long, set_key long, shingles binary", work)
-    sets.write.option("path", path).bucketBy(buckets, "doc_id").saveAsTable(name)
-    return docs.sparkSession.table(name)
+    sets.write.option("path", path).bucketBy(buckets, "doc_id").saveAsTable(table_name(path))
+    return docs.sparkSession.table(table_name(path))
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:
@@ -246,5 +249,9 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     verified(likely(rest, members, percent), sets, percent).write.parquet(f"{work}/more")
     every = copies.where("doc_id != first").union(links).union(spark.read.parquet(f"{work}/more"))
     components = connected_components(spark, every).select(F.col("id").alias("doc_id"), "component")
-    return (sets.select("doc_id", "n").dropDuplicates(["doc_id"]).join(components, "doc_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    result = new_work_dir(spark, "linked")
+    (sets.select("doc_id", "n").dropDuplicates(["doc_id"]).join(components, "doc_id", "left")
+     .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")).write.parquet(result))
+    spark.sql(f"DROP TABLE {table_name(work)}")
+    HadoopFs(spark, work).delete_own(work)  # the shingles take more room than the texts
+    return spark.read.parquet(result)

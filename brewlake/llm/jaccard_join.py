@@ -92,7 +92,7 @@ def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort([s, levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)]])
                 prefix = s[order[:n - least_shared(n, percent) + 1]]
                 bits = np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-                size = 64 << int(n).bit_length()
+                size = 4 << int(n).bit_length()  # at most a byte for each shingle
                 wide = np.bincount((s % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 group = mix(np.array([mix(prefix).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]
                 out.append((doc_id, n, key, int(group), prefix.view(np.int64).tolist(), np.packbits(bits.astype(bool)).tobytes(),

@@ -213,23 +213,29 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     sets = shingle_table(id_and_text(docs, id_col, text_col).where("doc_id is not null"), words, f"{work}/sets")
     with_prefixes(sets, percent).write.parquet(f"{work}/prefixes")
     prefixes = spark.read.parquet(f"{work}/prefixes")
-    # Of equal sets only one goes on; its row is found by its id.
-    same = prefixes.groupBy("set_key", "n").agg(F.min("doc_id").alias("first"))
-    copies = prefixes.join(same, ["set_key", "n"]).select("doc_id", "first")
-    one = prefixes.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads_of = one.groupBy("prefix_group", "n").agg(F.min("doc_id").alias("head"))
-    one.join(heads_of, ["prefix_group", "n"]).select("doc_id", "head", "n", "bitmap", "prefix", "wide").write.parquet(f"{work}/members")
+    # Of equal sets only one goes on; its row is found by its id. Groups are formed by keys alone, so that prefixes travel once.
+    key = ["doc_id", "n", "set_key"]
+    ids = prefixes.groupBy("doc_id").agg(F.min(F.struct("n", "set_key", "prefix_group")).alias("own")).select("doc_id", "own.*")
+    same = ids.groupBy("set_key", "n", "prefix_group").agg(F.min("doc_id").alias("first"))
+    copies = ids.join(same, ["set_key", "n"]).select("doc_id", "first")
+    heads_of = same.groupBy("prefix_group", "n").agg(F.min("first").alias("head"))
+    one = same.join(heads_of, ["prefix_group", "n"]).select(F.col("first").alias("doc_id"), "n", "set_key", "head")
+    (prefixes.join(one, key).dropDuplicates(key).select("doc_id", "head", "n", "bitmap", "prefix", "wide")
+     .write.parquet(f"{work}/members"))
     members = spark.read.parquet(f"{work}/members")
     heads = members.where("doc_id = head").drop("doc_id", "wide")
     entries = heads.select("head", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
-    wide = radii(members, members.where("doc_id = head"))
-    (entries.join(shared, "shingle").join(heads.select("head", "n", "bitmap"), "head").join(wide, "head", "left")
-     .withColumn("radius", F.coalesce("radius", F.lit(0))).write.parquet(f"{work}/lists"))
+    entries.join(shared, "shingle").write.parquet(f"{work}/lists")
     lists_of = spark.read.parquet(f"{work}/lists")
+    # Bitmaps join the lists only on the way to where lists meet.
+    far = radii(members, members.where("doc_id = head"))
+    (heads.select("head", "n", "bitmap").join(far, "head", "left").withColumn("radius", F.coalesce("radius", F.lit(0)))
+     .write.parquet(f"{work}/groups"))
+    about = spark.read.parquet(f"{work}/groups")
 
     of_groups = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    candidate_pairs(lists_of.withColumn("label", F.col("head")), percent, True).union(of_groups).write.parquet(f"{work}/first")
+    candidate_pairs(lists_of.join(about.withColumn("label", F.col("head")), "head"), percent, True).union(of_groups).write.parquet(f"{work}/first")
     first = spark.read.parquet(f"{work}/first")
     verified(likely(first, members, percent), sets, percent).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
@@ -241,7 +247,7 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     groups = placed.groupBy("head").agg(F.min("label").alias("label"), F.max("label").alias("other"))
     labels = groups.select("head", F.when(F.col("label") == F.col("other"), F.xxhash64(F.lit(0), "label"))
                            .otherwise(F.xxhash64(F.lit(1), "head")).alias("label"))
-    pairs = candidate_pairs(lists_of.join(labels, "head"), percent, False)
+    pairs = candidate_pairs(lists_of.join(about.join(labels, "head"), "head"), percent, False)
     pairs = pairs.union(groups.where("label != other").select(F.col("head").alias("a"), F.col("head").alias("b")))
     rest = (pairs.withColumnsRenamed({"a": "head_a", "b": "head_b"}).join(placed.toDF("a", "head_a", "label_a"), "head_a")
             .join(placed.toDF("b", "head_b", "label_b"), "head_b").where("label_a != label_b").select("a", "b")

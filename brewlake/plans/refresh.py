@@ -15,6 +15,7 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def land_json_dated(spark: SparkSession, data_dir: str, run_date=None, lake_root
         F.to_json(F.collect_list(record), {"ignoreNullFields": "false", "pretty": "true"}).alias("body"),
         F.max("landed_at").alias("landed_at"))
     root = _root(spark, lake_root, "land_json_dated")
-    land_pages(spark, pages, f"{root}/bronze", f"{root}/_reports/landing")
+    land_pages(spark, pages, f"{root}/bronze", f"{root}/_reports/{new_work_dir(spark, 'landing')[-12:]}")
     files = read_day_files(spark, f"{root}/bronze", day)
     return jp.explode_records(files, RECORD_FIELDS, keep=("page",), fail_fast=True)
 
@@ -114,7 +115,20 @@ def read_table(spark: SparkSession, data_dir: str, states=("CALVERA", "DISTRICT
     return tables.read_table(spark, path, SILVER_SCHEMA, {"state": states} if states else None)
 
 
-def table_create_if_absent(spark: SparkSession, data_dir: str, lake_root=None) -> DataFrame:
+def replace_named_table(spark: SparkSession, data_dir: str, day_a=None, day_b=None, lake_root=None, name=None) -> DataFrame:
+    """Declare silver under a name with day A's rows, replace it by day B's with other columns, and read it by name."""
+    feed = FeedTables(spark, data_dir).feed()
+    a = as_date(day_a) if day_a else feed.agg(F.min("snapshot_date")).first()[0]
+    b = as_date(day_b) if day_b else latest_day(feed)
+    name = name or f"silver_{uuid.uuid4().hex[:12]}"
+    tables.ensure_table(spark, name, SILVER_SCHEMA, f"{_root(spark, lake_root, 'replace_named')}/silver", BREWERIES.partition_by)
+    tables.replace_named_table(silver_of_day(feed, a), name, BREWERIES.partition_by)
+    tables.replace_named_table(silver_of_day(feed, b).drop("dt_ingestion").withColumn("snapshot_date", F.lit(b)), name,
+                               BREWERIES.partition_by)
+    return spark.table(name).select(*SILVER_FIELDS, "snapshot_date")
+
+
+def table_create_if_absent(spark: SparkSession, data_dir: str, lake_root=None, name=None) -> DataFrame:
     """Declare the state-partitioned silver table, insert the latest day, declare it again, read it.
 
     The second declaration finds the table and does nothing, so the rows survive.  The table is
@@ -122,7 +136,7 @@ def table_create_if_absent(spark: SparkSession, data_dir: str, lake_root=None) -
     """
     feed = FeedTables(spark, data_dir).feed()
     path = f"{_root(spark, lake_root, 'table_create')}/silver"
-    name = "silver_" + path.rsplit("-", 1)[-1].split("/")[0]
+    name = name or f"silver_{uuid.uuid4().hex[:12]}"
     tables.ensure_table(spark, name, SILVER_SCHEMA, path, BREWERIES.partition_by)
     table_order = spark.table(name).columns  # partition columns come last in the catalog
     silver_of_day(feed, latest_day(feed)).select(*table_order).write.insertInto(name)
@@ -322,6 +336,8 @@ QUALIFY landed_at = max(landed_at) OVER (PARTITION BY page)"""
 
 REPLACE_PARTITIONED_TABLE_SQL = SILVER_REFINE_SQL
 
+REPLACE_NAMED_TABLE_SQL = f"SELECT * EXCLUDE (dt_ingestion), {LATEST_DAY} AS snapshot_date FROM ({SILVER_REFINE_SQL}) s"
+
 OVERWRITE_TABLE_SQL = GOLD_SQL
 
 TABLE_CREATE_IF_ABSENT_SQL = SILVER_REFINE_SQL

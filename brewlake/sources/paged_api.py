@@ -9,7 +9,8 @@ record values keep their exact text.
 * A response other than success after ``retries`` attempts fails the task, and with it the scan.
 * Requests have a timeout.
 * If the pages fetched hold fewer than ``total`` records, following pages are requested in further
-  rounds until the total is reached; an empty page before that is a shortfall and fails the scan.
+  rounds until the total is reached, past empty pages too.  As many empty pages in a row as the whole total
+  would fill are a shortfall and fail the scan.
 
 Transports: ``http(s)://`` through ``urllib``, and ``file://`` for an endpoint published as
 files (``<folder>/page_<N>.json`` and a metadata JSON file), which is how the source is exercised
@@ -95,14 +96,13 @@ class PagedApiReader(DataSourceReader):
         self.retries = int(options.get("retries", 3))
         self.timeout = float(options.get("timeout", 30))
         self.backoff = float(options.get("backoff", 1.0))
-        self.max_partitions = int(options.get("max_partitions", 64))
+        self.pages_per_task = int(options.get("pages_per_task", 20))
 
     def partitions(self):
         n = self.last - self.first + 1
         if n <= 0:
             return [_PageRange(1, 0)]
-        parts = max(1, min(self.max_partitions, n))
-        step = math.ceil(n / parts)
+        step = self.pages_per_task
         return [_PageRange(s, min(self.last, s + step - 1)) for s in range(self.first, self.last + 1, step)]
 
     def read(self, partition: _PageRange):
@@ -132,32 +132,35 @@ def announced_total(meta_url: str, retries: int = 3, timeout: float = 30.0) -> i
 
 
 def read_pages(spark: SparkSession, url: str, meta_url: str, per_page: int = 200, retries: int = 3,
-               timeout: float = 30.0, max_partitions: int = 64) -> DataFrame:
+               timeout: float = 30.0, pages_per_task: int = 20) -> DataFrame:
     """Every page needed to reach the announced total, fetched in parallel: ``(page, body)``.
 
     Raises :class:`ShortfallError` when the endpoint runs out of records before the total.
     """
-    from brewlake.session import ship_package
+    from brewlake.session import new_work_dir, ship_package
 
     ship_package(spark)
     spark.dataSource.register(PagedApiDataSource)
     total = announced_total(meta_url, retries, timeout)
-    first, arrived, pages = 1, 0, None
+    first, arrived, last_full, pages = 1, 0, 0, None
+    landed = new_work_dir(spark, "fetched")
     while arrived < total:
         last = first + math.ceil((total - arrived) / per_page) - 1
-        batch = (spark.read.format("paged_api").option("url", url).option("first_page", first)
-                 .option("last_page", last).option("per_page", per_page).option("retries", retries)
-                 .option("timeout", timeout).option("max_partitions", max_partitions).load()
-                 .withColumn("n", F.json_array_length("body")).cache())
-        counts = batch.agg(F.sum("n").alias("records"), F.min("n").alias("smallest"),
+        # Each round is stored before it is counted, so that no page is fetched twice.
+        (spark.read.format("paged_api").option("url", url).option("first_page", first)
+         .option("last_page", last).option("per_page", per_page).option("retries", retries)
+         .option("timeout", timeout).option("pages_per_task", pages_per_task).load().write.parquet(f"{landed}/{first}"))
+        batch = spark.read.schema(PAGE_SCHEMA).parquet(f"{landed}/{first}").withColumn("n", F.json_array_length("body"))
+        counts = batch.agg(F.sum("n").alias("records"), F.max(F.when(F.col("n") > 0, F.col("page"))).alias("last_full"),
                            F.count_if(F.col("n").isNull()).alias("bad")).first()
         if counts["bad"]:
             raise FetchError(f"{counts['bad']} pages between {first} and {last} are not JSON arrays")
         got = int(counts["records"] or 0)
         pages = batch if pages is None else pages.unionByName(batch)
         arrived += got
-        if arrived < total and (counts["smallest"] or 0) == 0:
-            raise ShortfallError(f"{arrived} of {total} records arrived before an empty page")
+        last_full = counts["last_full"] or last_full
+        if arrived < total and last - last_full >= math.ceil(total / per_page):
+            raise ShortfallError(f"{arrived} of {total} records arrived before {last - last_full} empty pages")
         first = last + 1
     if pages is None:
         return spark.createDataFrame([], PAGE_SCHEMA)

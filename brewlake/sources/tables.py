@@ -38,6 +38,21 @@ def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
      .parquet(path))
 
 
+def refresh_named(spark: SparkSession, name: str) -> None:
+    """Make a table that was replaced by path show its new files and partitions under its name."""
+    if spark.catalog.listColumns(name) and any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
+def replace_named_table(df: DataFrame, name: str, partition_by=()) -> None:
+    """Replace the rows, columns and partitions of a catalog table, which stays at its location."""
+    spark = df.sparkSession
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet").option("path", location)
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).saveAsTable(name))
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 

@@ -11,6 +11,7 @@ CASES = [
     ("bronze_landing", refresh.bronze_landing, refresh.BRONZE_LANDING_SQL),
     ("land_json_dated", refresh.land_json_dated, refresh.LAND_JSON_DATED_SQL),
     ("replace_partitioned_table", refresh.replace_partitioned_table, refresh.REPLACE_PARTITIONED_TABLE_SQL),
+    ("replace_named_table", refresh.replace_named_table, refresh.REPLACE_NAMED_TABLE_SQL),
     ("overwrite_table", refresh.overwrite_table, refresh.OVERWRITE_TABLE_SQL),
     ("read_table", refresh.read_table, refresh.READ_TABLE_SQL),
     ("table_create_if_absent", refresh.table_create_if_absent, refresh.TABLE_CREATE_IF_ABSENT_SQL),

@@ -83,10 +83,10 @@ def required_field_rejects(spark: SparkSession, data_dir: str, lake_root=None) -
 
 
 def stamp_ingestion(spark: SparkSession, data_dir: str, run_date=None, at=None) -> DataFrame:
-    """One day's raw rows, unchanged, plus one ingestion stamp on every row."""
+    """One day's raw rows, unchanged, plus one ingestion stamp on every row: ``at``, or the start of the run."""
     feed = FeedTables(spark, data_dir).feed()
     day = resolve_day(feed, run_date)
-    return stamp(day_rows(feed, day), at if at is not None else default_stamp(day))
+    return stamp(day_rows(feed, day), at)
 
 
 def scan_daily_snapshot(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:

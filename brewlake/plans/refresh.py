@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from brewlake.contract import BREWERIES, GOLD_SCHEMA, RECORD_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from brewlake.functions.columns import stamp, to_int_checked
 from brewlake.operators import quality, refine, summary
-from brewlake.plans.bronze import _CONTRACT_LIST, _is_valid_sql, quarantine
+from brewlake.plans.bronze import _CONTRACT_LIST, _is_valid_sql, write_quarantine
 from brewlake.plans.layers import GOLD_SQL, SILVER_REFINE_SQL, default_stamp, gold_of_day, silver_of_day
 from brewlake.plans.sql_common import LATEST_DAY, RECORD_COLUMNS, key_sql, silver_sql, stamp_sql
-from brewlake.session import HadoopFs, new_work_dir
+from brewlake.session import HadoopFs, new_work_dir, shared_root
 from brewlake.sources import json_pages as jp
 from brewlake.sources import tables
 from brewlake.sources.feed import FeedTables, as_date, day_rows, latest_day
@@ -162,9 +162,7 @@ def refresh_day(spark: SparkSession, pages: DataFrame, lake_root: str, day: dt.d
     at = at if at is not None else default_stamp(day)
     root = lake_root.rstrip("/")
     latest = jp.latest_landings(day_rows(pages, day))
-    bad = quarantine(latest)
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("snapshot_date").parquet(f"{root}/quarantine_pages")
+    write_quarantine(spark, latest, root)
     land_pages(spark, latest.select("snapshot_date", "page", "landed_at", "body"), f"{root}/bronze",
                f"{root}/_reports/{new_work_dir(spark, 'landing')[-12:]}", stop_before_publish=stop_after == "landing")
 
@@ -292,10 +290,10 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str, prev_day=None,
                              lake_root=None) -> DataFrame:
     """Refresh gold for a new day by recomputing only the states whose silver rows changed.
 
-    Gold is stored partitioned by state.  A state's silver rows (14 contract columns, as a
-    multiset) are compared between the two days with ``exceptAll`` both ways; only changed states
-    are recomputed and written, with dynamic partition overwrite, so unchanged states keep their
-    stored rows and stamp.  If a state disappears, gold is rewritten from the kept and new rows.
+    Gold is stored partitioned by state; the gold that an earlier refresh left in ``lake_root`` is
+    built on, and has to be that of ``prev_day``.  One grouped count of both days' silver rows (14
+    contract columns) tells which states differ.  Only their partitions are replaced, and emptied
+    where a state is gone, so unchanged states keep their stored rows and stamp.
     """
     feed = FeedTables(spark, data_dir).feed()
     d = as_date(day) if day else latest_day(feed)
@@ -303,23 +301,20 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str, prev_day=None,
         F.max("snapshot_date")).first()[0]
     root = _root(spark, lake_root, "incremental_gold")
     path = f"{root}/gold_by_state"
-    gold_p = gold_of_day(feed, p, default_stamp(p))
-    tables.replace_table(gold_p, path, BREWERIES.partition_by)
-
-    silver_p = refine.refine_rows(day_rows(feed, p))
-    silver_d = refine.refine_rows(day_rows(feed, d))
-    changed = (silver_d.exceptAll(silver_p).select("state")
-               .unionByName(silver_p.exceptAll(silver_d).select("state")).distinct())
+    if not HadoopFs(spark, root).exists(path):
+        tables.replace_table(gold_of_day(feed, p, default_stamp(p)), path, BREWERIES.partition_by)
+
+    shared_root(spark)  # names the checkpoint folder of a local session
+    is_new = F.col("snapshot_date") == F.lit(d)
+    silver = refine.refine_rows(feed.filter(F.col("snapshot_date").isin(p, d)), keep=("snapshot_date",))
+    rows = silver.groupBy(*SILVER_FIELDS).agg(F.sum(F.when(is_new, 1).otherwise(-1)).alias("more"), F.max(is_new).alias("present"))
+    changed = (rows.groupBy("state").agg(F.max(F.col("more") != 0).alias("changed"), F.max("present").alias("present"))
+               .filter("changed").select("state", "present").checkpoint())
     fresh = gold_of_day(feed, d, default_stamp(d)).join(changed, "state", "left_semi")
-    gone = silver_p.select("state").distinct().join(silver_d.select("state").distinct(), "state", "left_anti")
-    if gone.isEmpty():
-        (fresh.hint("rebalance", "state").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(path))
-    else:
-        staged = f"{root}/_staged_gold"
-        kept = tables.read_table(spark, path, GOLD_SCHEMA).join(changed, "state", "left_anti")
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(staged)
-        tables.replace_table(tables.read_table(spark, staged, GOLD_SCHEMA), path, BREWERIES.partition_by)
+    (fresh.hint("rebalance", "state").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("state").parquet(path))
+    gone = [r.state for r in changed.filter("not present").collect()]  # names of partitions
+    tables.empty_partitions(spark, path, GOLD_SCHEMA, "state", gone)
     return tables.read_table(spark, path, GOLD_SCHEMA)
 
 

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +55,21 @@ def replace_named_table(df: DataFrame, name: str, partition_by=()) -> None:
      .option("partitionOverwriteMode", "static").partitionBy(*partition_by).saveAsTable(name))
 
 
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list[str]) -> None:
+    """Overwrite the partitions of the table at ``path`` that have these values in ``column`` by no rows."""
+    if not values:
+        return
+    name = f"emptied_{uuid.uuid4().hex[:12]}"
+    ensure_table(spark, name, schema, path, [column])
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != column)
+    try:
+        for value in values:
+            text = value.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = '{text}') SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # the name only: files of a table with a location stay
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 

@@ -5,8 +5,15 @@ from __future__ import annotations
 import pytest
 
 from brewlake.plans import layers
+from brewlake.sources.feed import FeedTables, latest_day
 from tests.compare import assert_same_rows
 
+
+def stamped_after_the_day(spark, data_dir):
+    day = latest_day(FeedTables(spark, data_dir).feed())
+    return layers.stamp_ingestion(spark, data_dir, at=layers.default_stamp(day))
+
+
 CASES = [
     ("gold_summary", layers.gold_summary, layers.GOLD_SQL),
     ("silver_refine", layers.silver_refine, layers.SILVER_REFINE_SQL),
@@ -14,7 +21,7 @@ CASES = [
     ("filter_required_keys", layers.filter_required_keys, layers.FILTER_REQUIRED_KEYS_SQL),
     ("project_contract", layers.project_contract, layers.PROJECT_CONTRACT_SQL),
     ("required_field_rejects", layers.required_field_rejects, layers.REQUIRED_FIELD_REJECTS_SQL),
-    ("stamp_ingestion", layers.stamp_ingestion, layers.STAMP_INGESTION_SQL),
+    ("stamp_ingestion", stamped_after_the_day, layers.STAMP_INGESTION_SQL),
     ("scan_daily_snapshot", layers.scan_daily_snapshot, layers.SCAN_DAILY_SNAPSHOT_SQL),
     ("cast_count_int", layers.cast_count_int, layers.CAST_COUNT_INT_SQL),
     ("count_by_group", layers.count_by_group, layers.COUNT_BY_GROUP_SQL),

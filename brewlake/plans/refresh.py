@@ -225,6 +225,16 @@ def stored_counts(spark: SparkSession, lake_root: str, day: dt.date) -> list[tup
     return [("bronze_files", len(files)), ("silver", n_silver), ("gold", n_gold)]
 
 
+def stored_digests(spark: SparkSession, lake_root: str, day: dt.date) -> dict[str, int | None]:
+    """A digest of the rows of each stored layer, whatever their order; None for a table without rows."""
+    fs = HadoopFs(spark, lake_root)
+    stored = {"bronze_files": read_day_files(spark, f"{lake_root}/bronze", day).select("page", "body")}
+    for layer, schema in (("silver", SILVER_SCHEMA), ("gold", GOLD_SCHEMA)):
+        if fs.exists(f"{lake_root}/{layer}"):
+            stored[layer] = tables.read_table(spark, f"{lake_root}/{layer}", schema)
+    return {layer: rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0] for layer, rows in stored.items()}
+
+
 class RestartMismatchError(AssertionError):
     """A restarted refresh left different tables than an uninterrupted run."""
 
@@ -236,6 +246,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_date=None, at=None,
     root = _root(spark, lake_root, "refresh_restart")
     refresh_day(spark, pages, f"{root}/uninterrupted", day, at)
     expected = stored_counts(spark, f"{root}/uninterrupted", day)
+    digests = stored_digests(spark, f"{root}/uninterrupted", day)
     counts = expected
     for step in STEPS:
         lake = f"{root}/restart-{step}"
@@ -247,6 +258,9 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_date=None, at=None,
         counts = stored_counts(spark, lake, day)
         if counts != expected:
             raise RestartMismatchError(f"after a stop at {step}: {counts} != {expected}")
+        found = stored_digests(spark, lake, day)
+        if found != digests:
+            raise RestartMismatchError(f"after a stop at {step}, other rows are stored: {found} != {digests}")
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
 
 

@@ -2,7 +2,7 @@
 
 Menus, notices and other boilerplate survive text extraction as lines that recur across a host's
 documents. Each line is normalised (case, digits, white space) and hashed, and the documents of the host that hold
-it are counted; exact copies of a document count as one. Lines above the limit are taken out, and a document that has
+it are counted; exact copies of a document count as one. Lines that reach the limit are taken out, and a document that has
 little text left is rejected.
 """
 
@@ -24,8 +24,7 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 class Limits:
     """When a line is boilerplate and when a document is depleted or repetitive."""
 
-    line_documents: int = 10  # a line in fewer documents of a host is never taken out
-    line_share: float = 0.2  # nor is one in a smaller share of them
+    line_documents: int = 10  # a line in so many different documents of a host is taken out, however large the host
     words_left: float = 0.3  # share of a document's words that must be left
     least_words: int = 10
     repeat_share: float = 0.2
@@ -86,10 +85,8 @@ def judge_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     lines = (rows.select("doc_id", "text_key", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.split(plain, "\n")).alias("line"))
              .withColumn("line", line).where("line != ''")
              .select("doc_id", "text_key", "host", F.xxhash64("line").alias("line"), (spaces + 1).alias("words")))
-    hosts = rows.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.countDistinct("text_key").alias("of"))
     frequent = (lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
-                .where(F.col("documents") >= limits.line_documents).join(hosts, "host")
-                .where(F.col("documents") >= limits.line_share * F.col("of")).select("host", "line", F.lit(True).alias("frequent")))
+                .where(F.col("documents") >= limits.line_documents).select("host", "line", F.lit(True).alias("frequent")))
     left = (lines.join(frequent, ["host", "line"], "left").groupBy("doc_id", "text_key")
             .agg((F.sum(F.when(F.col("frequent").isNull(), F.col("words")).otherwise(0)) / F.sum("words")).alias("share_left")))
     measured = measure(rows.select("doc_id", "text", "text_key")).alias("m")

@@ -2,15 +2,16 @@
 
 E-mail and IP addresses, card and phone numbers have formats that can be checked. They are the seeds. The words before
 them are lexical patterns; the same patterns stand before other tokens that look like identifiers. Patterns and
-instances form a graph. A pattern is as reliable as its instances are on average, an instance as its best pattern, and
-a few rounds of joins carry the scores from the seeds through the graph. What follows a reliable pattern is personal data too.
+instances form a graph. A pattern is as reliable as its instances are on average. A seed counts in full, another instance as the
+best reliable pattern that it follows elsewhere, never as the pattern being scored, and a few rounds of joins carry the scores from the
+seeds through the graph. What follows a reliable pattern is personal data too.
 
 All of it is built-in column expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.session import new_work_dir
@@ -77,20 +78,30 @@ def spans_of(text: Column, kind: str) -> Column:
 
 
 def reliable_patterns(seeds: DataFrame, others: DataFrame, *, rounds: int, least_seeds: int, least_score: float) -> DataFrame:
-    """The ``pattern`` values that mostly stand before personal data, from (pattern, value) rows of both kinds."""
+    """The ``pattern`` values that mostly stand before personal data, from (pattern, value) rows of both kinds.
+
+    Only patterns that reach ``least_score`` vouch for their instances elsewhere; so patterns with the same few seeds can't raise each other.
+    """
     edges = (seeds.select("pattern", F.xxhash64("value").alias("instance"), F.lit(1.0).alias("seed"))
              .union(others.select("pattern", F.xxhash64("value"), F.lit(0.0)))
              .where("trim(pattern) != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
     edges = edges.checkpoint()
+
+    def reliable(scored: DataFrame) -> DataFrame:
+        return (scored.groupBy("pattern").agg(F.avg("score").alias("reliable"), F.sum("seed").alias("seeds"))
+                .where((F.col("seeds") >= least_seeds) & (F.col("reliable") >= least_score)))
+
     scored = edges.withColumn("score", F.col("seed"))
+    best_first = Window.partitionBy("instance").orderBy(F.desc("reliable"), "pattern")
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("reliable"), F.sum("seed").alias("seeds"))
-        instances = (edges.join(patterns.where(F.col("seeds") >= least_seeds), "pattern")
-                     .groupBy("instance").agg(F.max("reliable").alias("best")))
-        scored = edges.join(instances, "instance", "left").withColumn(
-            "score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).checkpoint()
-    return (scored.groupBy("pattern").agg(F.avg("score").alias("reliable"), F.sum("seed").alias("seeds"))
-            .where((F.col("seeds") >= least_seeds) & (F.col("reliable") >= least_score)).select("pattern"))
+        best = (edges.join(reliable(scored).select("pattern", "reliable"), "pattern")
+                .withColumn("place", F.row_number().over(best_first)).where("place <= 2")
+                .groupBy("instance").agg(F.max(F.when(F.col("place") == 1, F.col("pattern"))).alias("first"),
+                                         F.max("reliable").alias("best"), F.max(F.when(F.col("place") == 2, F.col("reliable"))).alias("second")))
+        elsewhere = F.when(F.col("first") == F.col("pattern"), F.col("second")).otherwise(F.col("best"))
+        scored = edges.join(best, "instance", "left").select(
+            "pattern", "instance", "seed", F.greatest("seed", F.coalesce(elsewhere, F.lit(0.0))).alias("score")).checkpoint()
+    return reliable(scored).select("pattern")
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = (),

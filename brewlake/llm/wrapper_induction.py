@@ -3,7 +3,7 @@
 Pages of one host come out of the same template. Each page's tree of elements is aligned with that of one
 reference page of its host by simple tree matching, which finds the largest set of matching elements that keeps
 their order and nesting. Matched elements with the same text on both pages are template, those whose text varies are slots.
-The element that holds most of a host's varying text is its content element, and the wrapper of the host is the path to it.
+The smallest element that holds all of a host's varying text is its content element, and the wrapper of the host is the path to it.
 A page's text is what stands in that element, without parts that are marked as something other than the article. Names such as
 "sidebar" or "search" also stand on the frames around articles, so a part that holds the article or most of the varying text
 is never left out for its name.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.llm.batches import map_rows
+from brewlake.session import new_work_dir
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -234,11 +235,11 @@ def articles(element: Element) -> list[Element]:
     return [x for p in own for x in ([p] if p.name.split(".")[0] in ("article", "main") else articles(p))]
 
 
-def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  content_share: float = 0.9) -> DataFrame:
+def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page; empty if there is none.
 
-    A host's content element is the innermost one with at least ``content_share`` of its varying text. Where pages don't
+    A host's content element is the innermost one with all of its varying text that isn't marked as something else, so headlines and
+    leads beside the body are kept. Where pages don't
     vary, and for a page without that element, articles are taken, or else the whole page. A null page is
     empty; pages with a null URL form a host. Repeated rows are treated alike. Other columns are not read.
     """
@@ -264,8 +265,10 @@ def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "
                 found.clear()
         yield [(*k, n) for k, n in found.items()]
 
-    by_path = (map_rows(rows.join(reference, "host").select("host", "html", "reference"), "host string, path string, named string, n long", slots)
-               .groupBy("host", "path", "named").agg(F.sum("n").alias("n")))
+    spark, path = pages.sparkSession, new_work_dir(pages.sparkSession, "slots")
+    (map_rows(rows.join(reference, "host").select("host", "html", "reference"), "host string, path string, named string, n long", slots)
+     .groupBy("host", "path", "named").agg(F.sum("n").alias("n")).write.parquet(path))
+    by_path = spark.read.parquet(path)  # so that pages are aligned once
     everything = by_path.where("path = '' and named is not null").groupBy("host").agg(F.sum("n").alias("all"))
     content = (by_path.where("named is null").join(everything, "host").where("2 * n > all")  # each of these lies in the next
                .groupBy("host").agg(F.max_by("path", F.char_length("path")).alias("content")))
@@ -273,7 +276,7 @@ def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "
                 .where("named = '' or startswith(concat(content, '/'), concat(named, '/'))")
                 .groupBy("host", "path").agg(F.sum("n").alias("n"), F.first("content").alias("content")))
     most = slots_of.where("path = ''").select("host", F.col("n").alias("all"))
-    wrappers = (slots_of.join(most, "host").where((F.col("n") > 0) & (F.col("n") >= content_share * F.col("all")))
+    wrappers = (slots_of.join(most, "host").where((F.col("n") > 0) & (F.col("n") == F.col("all")))
                 .groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("path"), F.first("content").alias("content")))
 
     def texts(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:

@@ -1,4 +1,4 @@
-"""Removal of repeated passages by prefix-free parsing.
+"""Removal of repeated passages by a dictionary of phrases and their sorted suffixes.
 
 A rolling hash over the bytes of a text picks triggers: in each stretch as long as the shortest passage, the place of
 its smallest hash. Triggers cut the text into phrases, each with the bytes that passages starting in it reach into. As triggers

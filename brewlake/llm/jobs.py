@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import bloom_fingerprint, jaccard_join, line_rules, ngram_quality, packing, personal_data, phrase_dedup, rank_queue_bpe, token_files, wrapper_induction
+from brewlake.llm import bloom_fingerprint, jaccard_join, line_rules, ngram_quality, packing, personal_data, phrase_dedup, rank_queue_bpe, token_alignment, token_files, vector_search, wrapper_induction
 from brewlake.session import new_work_dir
 
 
@@ -106,3 +106,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that earlier ones have."""
     found = phrase_dedup.remove_repeats(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    return vector_search.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    found = token_alignment.align_documents(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json", tokenizer_dir),
+                                            vocabulary("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -4,7 +4,7 @@ Both tokenizers cut the same bytes. All tokens of both, sorted by their start, f
 token starts at the furthest end so far. Within a group, tokens whose bytes overlap are linked. How many documents link
 two ids tells which id of the second vocabulary usually stands for one of the first.
 
-Documents are encoded once and stored in blocks of a few megabytes. Every block lists its distinct linked pairs, Spark adds up the
+Documents are encoded once and stored in blocks of a million characters. Every block lists its distinct linked pairs, Spark adds up the
 number of documents over all blocks, and each block gets back the totals of the pairs it has.
 """
 
@@ -23,7 +23,7 @@ from brewlake.llm.encoding import byte_level_encoder, byte_names
 from brewlake.session import new_work_dir, ship_package
 
 #: Characters of text in a block, unless a single text is longer.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 
 BLOCKS = "block string, doc_ids array<long>, n_a array<long>, n_b array<long>, a binary, b binary"
 PAIRS = "block string, a int, b int, documents long"
@@ -71,6 +71,16 @@ def id_names(n: int, last: str) -> dict[str, np.ndarray]:
     return {sign: np.array([f"{i}{sign}" for i in range(n)], object) for sign in (",", last)}
 
 
+def packed(ids: list[np.ndarray], tokens: list[bytes]) -> bytes:
+    """Ids one after the other, in as few bytes as the vocabulary allows, compressed."""
+    return pa.compress(np.concatenate(ids).astype(np.min_scalar_type(len(tokens))).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, tokens: np.ndarray) -> np.ndarray:
+    width = np.min_scalar_type(len(tokens))
+    return np.frombuffer(pa.decompress(data, int(n) * width.itemsize, "zstd", asbytes=True), width).astype(np.int64)
+
+
 def encode_blocks(lists: Iterator[list[tuple]], path_a: str, path_b: str, block_chars: int) -> Iterator[list[tuple]]:
     """Rows of ``BLOCKS`` from rows of id and text."""
     import uuid
@@ -87,8 +97,7 @@ def encode_blocks(lists: Iterator[list[tuple]], path_a: str, path_b: str, block_
 
     def block(rows: list[tuple]) -> tuple:
         doc_ids, a, b = zip(*rows, strict=True)
-        return (uuid.uuid4().hex, doc_ids, list(map(len, a)), list(map(len, b)), np.concatenate([np.array(x, "<u4") for x in a]).tobytes(),
-                np.concatenate([np.array(x, "<u4") for x in b]).tobytes())
+        return uuid.uuid4().hex, doc_ids, list(map(len, a)), list(map(len, b)), packed(a, bytes_a), packed(b, bytes_b)
 
     rows, size = [], 0
     for part in lists:
@@ -130,8 +139,8 @@ class Block:
     """The tokens of some documents, one after the other, and the links between them."""
 
     def __init__(self, row: dict, sizes_a: np.ndarray, sizes_b: np.ndarray):
-        self.a, self.b = (np.frombuffer(row[x], "<u4").astype(np.int64) for x in "ab")
         self.n_a, self.n_b = (np.array(row[x], np.int64) for x in ("n_a", "n_b"))
+        self.a, self.b = unpacked(row["a"], self.n_a.sum(), sizes_a), unpacked(row["b"], self.n_b.sum(), sizes_b)
         self.ends_a, self.ends_b = np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b])
         at, bt = link_tokens(self.ends_a, self.ends_b)
         self.pairs = self.a[at] << 32 | self.b[bt]
@@ -172,7 +181,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
     spark = docs.sparkSession
     work = new_work_dir(spark, "alignment")
     rows = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    map_rows(rows, BLOCKS, lambda lists: encode_blocks(lists, path_a, path_b, block_chars)).write.option("compression", "zstd").parquet(f"{work}/blocks")
+    map_rows(rows, BLOCKS, lambda lists: encode_blocks(lists, path_a, path_b, block_chars)).write.parquet(f"{work}/blocks")
     blocks = spark.read.parquet(f"{work}/blocks")
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

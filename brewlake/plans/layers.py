@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, GOLD_SCHEMA, RECORD_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from brewlake.functions.columns import stamp
+from brewlake.functions.text import clean_text
 from brewlake.operators import quality, refine, summary
 from brewlake.plans.sql_common import (
-    LATEST_DAY, RECORD_COLUMNS, SILVER_COLUMNS, clean_sql, silver_sql, stamp_sql)
+    LATEST_DAY, RECORD_COLUMNS, SILVER_COLUMNS, clean_sql, key_sql, silver_sql, stamp_sql)
 from brewlake.session import new_work_dir
 from brewlake.sources import tables
 from brewlake.sources.feed import FeedTables, as_date, day_rows, latest_day, read_snapshot
@@ -95,6 +96,21 @@ def scan_daily_snapshot(spark: SparkSession, data_dir: str, run_date=None) -> Da
     return read_snapshot(feed, resolve_day(feed, run_date))
 
 
+def recover_missing_state(spark: SparkSession, data_dir: str, lake_root=None) -> DataFrame:
+    """Records that silver drops for a missing state only, with the state that ``state_province`` gives.
+
+    The other dropped records stay in the quarantine table, with their reasons.
+    """
+    feed = FeedTables(spark, data_dir).feed()
+    dropped = refine.rejects(feed)
+    other = F.upper(clean_text("state_province"))
+    found = (F.col("reasons") == F.array(F.lit("state"))) & F.coalesce(other != "", F.lit(False))
+    path = f"{_lake(spark, lake_root, 'recovered')}/quarantine_records"
+    rest = dropped.where(~found).select("snapshot_date", "page", "id", "state", "brewery_type", "reasons")
+    rest.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    return dropped.where(found).select("snapshot_date", "page", *[f for f in SILVER_FIELDS if f != "state"], other.alias("state"))
+
+
 # --------------------------------------------------------------------------- gold
 
 
@@ -315,3 +331,6 @@ NULL_NAN_COUNTS_SQL = "SELECT snapshot_date, column_name, nulls FROM (" + " UNIO
     f"SELECT snapshot_date, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
     f"FROM brewery_feed GROUP BY snapshot_date"
     for c in RECORD_COLUMNS.split(", ")) + ") u"
+
+RECOVER_MISSING_STATE_SQL = f"""SELECT snapshot_date, page, {SILVER_COLUMNS}, {key_sql('state_province')} AS state FROM brewery_feed
+WHERE coalesce({key_sql('state')}, '') = '' AND {key_sql('state_province')} <> '' AND id <> '' AND brewery_type <> ''"""

@@ -4,8 +4,8 @@ Storage under a lake root::
 
     bronze/YYYY/MM/DD/page_<n>.json   landed page files, one folder per snapshot day
     quarantine_pages/                 page files that are not a JSON array of objects
-    silver/state=<KEY>/               refined rows, replaced as a whole each run
-    gold/                             summary rows, replaced only when every gate passes
+    silver/                           refined rows by state, one version for each run
+    gold/                             summary rows, one version for each run that passes every gate
 
 A failed gate ends the run: later checks are not evaluated and later layers keep their stored
 contents.  Gates run on the data about to be published, and only their verdict rows reach the
@@ -15,9 +15,11 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,7 @@ from brewlake.sources import json_pages as jp
 from brewlake.sources import tables
 from brewlake.sources.feed import FeedTables, as_date, day_rows, latest_day
 from brewlake.sources.landing import RunInterrupted, day_folder, land_pages, read_day_files
+from brewlake.sources.versions import VersionedTable
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), False),
@@ -40,7 +43,8 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("violations", T.LongType(), False),
 ])
 
-STEPS = ("landing", "bronze", "silver")
+#: Where a run can be stopped on purpose; "storing" is after a table's rows are written and before they are its current ones.
+STEPS = ("landing", "bronze", "storing silver", "silver", "storing gold")
 
 
 def _root(spark: SparkSession, lake_root: str | None, label: str) -> str:
@@ -148,62 +152,93 @@ def table_create_if_absent(spark: SparkSession, data_dir: str, lake_root=None, n
 # --------------------------------------------------------------------------- the daily refresh
 
 
-def _verdicts(layer: str, report: DataFrame) -> list[tuple]:
-    return [(layer, r["check_name"], bool(r["passed"]), int(r["violations"])) for r in report.collect()]
+@dataclass
+class LayerRun:
+    """What a run did for one layer: its checks as (name, passed, violations), the rows it handled and the time it took."""
 
+    layer: str
+    checks: list[tuple[str, bool, int]] = field(default_factory=list)
+    n_rows: int | None = None
+    seconds: float | None = None
+
+    @property
+    def passed(self) -> bool:
+        return all(passed for _, passed, _ in self.checks)
+
+
+def silver_table(spark: SparkSession, lake_root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{lake_root.rstrip('/')}/silver", SILVER_SCHEMA, BREWERIES.partition_by)
+
+
+def gold_table(spark: SparkSession, lake_root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{lake_root.rstrip('/')}/gold", GOLD_SCHEMA)
 
-def refresh_day(spark: SparkSession, pages: DataFrame, lake_root: str, day: dt.date,
-                at: dt.datetime | None = None, stop_after: str | None = None) -> list[tuple]:
-    """Run one day end to end from raw page files; returns the verdict of every check evaluated.
 
-    ``stop_after`` ('landing', 'bronze' or 'silver') stops the run on purpose after that step,
-    to rehearse restarts; a rerun with the same arguments completes the day.
+def _checks(report: DataFrame) -> list[tuple[str, bool, int]]:
+    return [(r["check_name"], bool(r["passed"]), int(r["violations"])) for r in report.collect()]
+
+
+def run_layers(spark: SparkSession, pages: DataFrame, lake_root: str, day: dt.date,
+               at: dt.datetime | None = None, stop_after: str | None = None) -> list[LayerRun]:
+    """Run one day end to end from raw page files; returns what was done for each layer until a gate failed.
+
+    ``stop_after``, one of ``STEPS``, stops the run on purpose there, to rehearse restarts; a rerun with the same arguments completes
+    the day.
     """
     at = at if at is not None else default_stamp(day)
     root = lake_root.rstrip("/")
+    silver_store, gold_store = silver_table(spark, root), gold_table(spark, root)
+    runs = []
+
+    def stop(step: str) -> None:
+        if stop_after == step:
+            raise RunInterrupted(f"stopped after {step}")
+
+    def done(layer: str, checks: list, n_rows: int, since: float) -> bool:
+        runs.append(LayerRun(layer, checks, n_rows, time.monotonic() - since))
+        return runs[-1].passed
+
+    started = time.monotonic()
     latest = jp.latest_landings(day_rows(pages, day))
     write_quarantine(spark, latest, root)
     land_pages(spark, latest.select("snapshot_date", "page", "landed_at", "body"), f"{root}/bronze",
-               f"{root}/_reports/{new_work_dir(spark, 'landing')[-12:]}", stop_before_publish=stop_after == "landing")
-
+               f"{root}/_reports/{new_work_dir(spark, 'landing')[-12:]}", stop_before_publish=stop_after == "landing", days=[day])
     files = read_day_files(spark, f"{root}/bronze", day).filter(jp.is_valid_body("body"))
-    files = files.withColumn("snapshot_date", F.lit(day))
-    verdicts = _verdicts("bronze", _bronze_report(files))
-    if not all(v[2] for v in verdicts):
-        return verdicts
-    if stop_after == "bronze":
-        raise RunInterrupted("stopped after the bronze gate")
+    n_records = files.agg(F.coalesce(F.sum(jp.count_objects("body")), F.lit(0))).first()[0]
+    keys = jp.field_occurrences(files, keep=()).select("field").distinct()
+    checks = [("not_empty", n_records > 0, int(n_records == 0)), *_checks(quality.required_columns_from_keys(keys, SILVER_FIELDS))]
+    if not done("bronze", checks, n_records, started):
+        return runs
+    stop("bronze")
 
+    started = time.monotonic()
     records = jp.explode_records(files, RECORD_FIELDS, keep=("page",))
-    silver_path = f"{root}/silver"
-    tables.replace_table(refine.refine(records, BREWERIES, at), silver_path, BREWERIES.partition_by)
-    if stop_after == "silver":
-        raise RunInterrupted("stopped after replacing silver")
-    silver = tables.read_table(spark, silver_path, SILVER_SCHEMA)
-    silver_verdicts = _verdicts("silver", quality.silver_checks(silver))
-    verdicts += silver_verdicts
-    if not all(v[2] for v in silver_verdicts):
-        return verdicts
-
+    written = Observation()
+    folder = silver_store.write(refine.refine(records, BREWERIES, at).observe(written, F.count(F.lit(1)).alias("n_rows")))
+    stop("storing silver")
+    silver_store.switch(folder, day)
+    stop("silver")
+    silver = silver_store.read()
+    if not done("silver", _checks(quality.silver_checks(silver)), written.get["n_rows"], started):
+        return runs
+
+    started = time.monotonic()
     gold = summary.summarize(silver.drop("dt_ingestion"), BREWERIES, at).persist()
     try:
-        gold_verdicts = _verdicts("gold", quality.gold_checks(gold, silver))
-        verdicts += gold_verdicts
-        if all(v[2] for v in gold_verdicts):
-            tables.overwrite_rows(gold, f"{root}/gold", GOLD_SCHEMA)
+        if done("gold", _checks(quality.gold_checks(gold, silver)), gold.count(), started):
+            folder = gold_store.write(gold)
+            stop("storing gold")
+            gold_store.switch(folder, day)
+            runs[-1].seconds = time.monotonic() - started
     finally:
         gold.unpersist()
-    return verdicts
+    return runs
 
 
-def _bronze_report(files: DataFrame) -> DataFrame:
-    records = files.agg(F.sum(F.size(jp.variant_elements("body"))).alias("n"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    empty = records.select(F.lit("not_empty").alias("check_name"), (n > 0).alias("passed"),
-                           F.when(n > 0, 0).otherwise(1).cast("long").alias("violations"))
-    keys = jp.field_occurrences(files, keep=()).select("field").distinct()
-    required = quality.required_columns_from_keys(keys, SILVER_FIELDS).select("check_name", "passed", "violations")
-    return empty.unionByName(required)
+def refresh_day(spark: SparkSession, pages: DataFrame, lake_root: str, day: dt.date,
+                at: dt.datetime | None = None, stop_after: str | None = None) -> list[tuple]:
+    """Runs one day; returns layer, name, outcome and violations of every check evaluated."""
+    return [(run.layer, *check) for run in run_layers(spark, pages, lake_root, day, at, stop_after) for check in run.checks]
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, run_date=None, at=None, lake_root=None) -> DataFrame:
@@ -218,20 +253,14 @@ def stored_counts(spark: SparkSession, lake_root: str, day: dt.date) -> list[tup
     """Files in the day folder, and rows of the stored silver and gold tables (0 when absent)."""
     fs = HadoopFs(spark, lake_root)
     files = [n for n in fs.list_names(day_folder(f"{lake_root}/bronze", day)) if n.endswith(".json")]
-    silver = f"{lake_root}/silver"
-    gold = f"{lake_root}/gold"
-    n_silver = tables.read_table(spark, silver, SILVER_SCHEMA).count() if fs.exists(silver) else 0
-    n_gold = tables.read_table(spark, gold, GOLD_SCHEMA).count() if fs.exists(gold) else 0
-    return [("bronze_files", len(files)), ("silver", n_silver), ("gold", n_gold)]
+    return [("bronze_files", len(files)), ("silver", silver_table(spark, lake_root).read().count()),
+            ("gold", gold_table(spark, lake_root).read().count())]
 
 
 def stored_digests(spark: SparkSession, lake_root: str, day: dt.date) -> dict[str, int | None]:
     """A digest of the rows of each stored layer, whatever their order; None for a table without rows."""
-    fs = HadoopFs(spark, lake_root)
-    stored = {"bronze_files": read_day_files(spark, f"{lake_root}/bronze", day).select("page", "body")}
-    for layer, schema in (("silver", SILVER_SCHEMA), ("gold", GOLD_SCHEMA)):
-        if fs.exists(f"{lake_root}/{layer}"):
-            stored[layer] = tables.read_table(spark, f"{lake_root}/{layer}", schema)
+    stored = {"bronze_files": read_day_files(spark, f"{lake_root}/bronze", day).select("page", "body"),
+              "silver": silver_table(spark, lake_root).read(), "gold": gold_table(spark, lake_root).read()}
     return {layer: rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0] for layer, rows in stored.items()}
 
 
@@ -249,7 +278,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_date=None, at=None,
     digests = stored_digests(spark, f"{root}/uninterrupted", day)
     counts = expected
     for step in STEPS:
-        lake = f"{root}/restart-{step}"
+        lake = f"{root}/restart-{step.replace(' ', '-')}"
         try:
             refresh_day(spark, pages, lake, day, at, stop_after=step)
         except RunInterrupted:
@@ -264,6 +293,27 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_date=None, at=None,
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
 
 
+def gold_version_restore(spark: SparkSession, data_dir: str, restore_day=dt.date(2026, 11, 25), lake_root=None) -> DataFrame:
+    """Publish every day's gold as a version of one table, restore an earlier day's, and read all versions.
+
+    All days are summarized in one pass; a version holds one day's rows.
+    """
+    feed = FeedTables(spark, data_dir).feed()
+    root = _root(spark, lake_root, "gold_versions")
+    days = [r[0] for r in feed.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    gold = refine.refine_rows(feed, keep=("snapshot_date",)).groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("n"))
+    work = new_work_dir(spark, "gold_by_day")
+    gold.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(work)
+    stored = spark.read.schema(gold.schema).parquet(work)
+    table = gold_table(spark, root)
+    for day in days:  # one publication for each day, as the daily run makes it
+        rows = day_rows(stored, day).select("state", "brewery_type", to_int_checked("n").alias("brewery_quantity"))
+        table.publish(stamp(rows, default_stamp(day)), day)
+    if days:
+        table.restore(table.version_of(as_date(restore_day)))
+    return table.read_versions().select("version", "operation", "snapshot_date", "state", "brewery_type", "brewery_quantity")
+
+
 # --------------------------------------------------------------------------- backfill and incremental gold
 
 
@@ -432,3 +482,9 @@ SELECT 'silver', CAST(CASE WHEN (SELECT ok FROM bronze_ok) THEN (SELECT count(*)
 UNION ALL
 SELECT 'gold', CAST(CASE WHEN (SELECT ok FROM bronze_ok) AND (SELECT ok FROM silver_ok) AND (SELECT ok FROM gold_ok)
                          THEN (SELECT count(*) FROM gold) ELSE 0 END AS BIGINT)"""
+
+GOLD_VERSION_RESTORE_SQL = f"""WITH gold AS (SELECT snapshot_date, state, brewery_type, CAST(count(*) AS INTEGER) AS brewery_quantity
+  FROM ({_SILVER_ALL}) s GROUP BY ALL),
+days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS version FROM (SELECT DISTINCT snapshot_date FROM brewery_feed) d)
+SELECT version, 'publish' AS operation, snapshot_date, state, brewery_type, brewery_quantity FROM gold JOIN days USING (snapshot_date)
+UNION ALL SELECT (SELECT max(version) + 1 FROM days), 'restore', * FROM gold WHERE snapshot_date = DATE '2026-11-25'"""

@@ -129,6 +129,16 @@ def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.completeness(tables.fetch_log(), tables.feed())
 
 
+def run_duration_alarm(spark: SparkSession, data_dir: str, allowed_minutes: int = 60) -> DataFrame:
+    """How long each day's fetch took, over all its requests and reruns, and whether that was longer than allowed."""
+    log = FeedTables(spark, data_dir).fetch_log()
+    ended = F.unix_micros("requested_at") + F.coalesce(F.col("elapsed_ms"), F.lit(0)).cast("long") * 1000
+    days = log.groupBy("snapshot_date").agg(F.min("requested_at").alias("started_at"), F.max(ended).alias("ended"))
+    took = F.col("ended") - F.unix_micros("started_at")
+    return days.select("snapshot_date", "started_at", F.timestamp_micros("ended").alias("ended_at"),
+                       F.floor(took / 1000).cast("long").alias("duration_ms"), (took > allowed_minutes * 60_000_000).alias("overrun"))
+
+
 def approx_distinct_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per state key over all days: exact silver rows and an estimate of distinct ids.
 
@@ -285,3 +295,6 @@ KEY_CONFLICTS_SQL = "SELECT snapshot_date, id, rows, differing FROM (SELECT snap
                      "postal_code", "country", "longitude", "latitude", "phone", "website_url", "state", "street"))
 ) + "], lambda x: x IS NOT NULL) AS differing FROM brewery_feed WHERE id <> '' GROUP BY snapshot_date, id HAVING count(*) > 1) k WHERE len(differing) > 0"
 
+RUN_DURATION_ALARM_SQL = """SELECT *, date_diff('microsecond', started_at, ended_at) // 1000 AS duration_ms, ended_at > started_at + INTERVAL 60 MINUTE AS overrun
+FROM (SELECT snapshot_date, min(requested_at) AS started_at,
+        max(requested_at + to_milliseconds(CAST(coalesce(elapsed_ms, 0) AS BIGINT))) AS ended_at FROM fetch_log GROUP BY snapshot_date) d"""

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewlake.contract import BREWERIES, GOLD_SCHEMA, SILVER_SCHEMA
-from brewlake.plans.refresh import refresh_day
+from brewlake.contract import GOLD_SCHEMA
+from brewlake.plans.refresh import LayerRun, gold_table, run_layers, silver_table
 from brewlake.session import new_work_dir
 from brewlake.sources import json_pages as jp
-from brewlake.sources import tables
 from brewlake.sources.feed import read_table
 
 MOST_ATTEMPTS = 4
@@ -46,35 +46,57 @@ def requested_pages(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     days = requests.select("snapshot_date").distinct().join(metas, "snapshot_date", "left").join(arrived, "snapshot_date", "left")
     reason = (F.when(F.col("silent").isNull(), "no total was asked for").when(F.col("silent") > 0, "a total was not answered")
               .when(F.col("missing") > 0, "a page was not answered")
-              .when(F.coalesce("arrived", F.lit(0)) < F.col("total"), "the pages ended before the announced total")
-              .when(F.col("total") == 0, "the endpoint has no records"))
+              .when(F.coalesce("arrived", F.lit(0)) < F.col("total"), "the pages ended before the announced total"))
     return (pages.join(wanted.select("snapshot_date", "page"), ["snapshot_date", "page"], "left_semi")
             .select("snapshot_date", F.col("page").cast("int").alias("page"), "body"), days.select("snapshot_date", reason.alias("reason")))
 
 
+RUN_LOG = ("run_date date, layer string, status string, n_rows long, failed_checks array<string>, duration_ms long, reason string, "
+           "logged_at timestamp")
+
+
+def log_rows(day: dt.date, fetch_failure: str | None, runs: list[LayerRun], seconds: float) -> list[tuple]:
+    """A row for each layer of a run, with why it failed; layers after a failed one weren't run."""
+    now = dt.datetime.now(dt.timezone.utc)
+    if fetch_failure:
+        rows = [(day, "bronze", "failed", None, ["fetch"], int(seconds * 1000), fetch_failure, now)]
+    else:
+        rows = []
+        for run in runs:
+            failed = sorted(name for name, passed, _ in run.checks if not passed)
+            rows.append((day, run.layer, "failed" if failed else "passed", run.n_rows, failed, int(run.seconds * 1000),
+                         f"failed checks: {', '.join(f'{run.layer} {name}' for name in failed)}" if failed else None, now))
+    return rows + [(day, layer, "not_run", None, [], None, None, now) for layer in ("bronze", "silver", "gold")[len(rows):]]
+
+
 def refresh_from_source(spark: SparkSession, responses: DataFrame, lake_root: str, silver_name: str,
                         gold_name: str) -> list[tuple[dt.date, str | None]]:
     """Runs every day in order, from fetched pages to published gold; returns why each failed, or None.
 
-    The silver and gold tables are declared under their names if they are absent.
+    The silver and gold tables are declared under their names if they are absent. Every run, also a failed one, adds three rows to the
+    log in ``run_log``.
     """
-    tables.ensure_table(spark, silver_name, SILVER_SCHEMA, f"{lake_root}/silver", BREWERIES.partition_by)
-    tables.ensure_table(spark, gold_name, GOLD_SCHEMA, f"{lake_root}/gold")
+    stores = {silver_name: silver_table(spark, lake_root), gold_name: gold_table(spark, lake_root)}
+    for name, store in stores.items():
+        store.show_as(name)
     stored = new_work_dir(spark, "answers")
     answered_requests(responses).write.parquet(stored)
     pages, days = requested_pages(spark.read.parquet(stored))
     outcome = []
-    for day, reason in sorted(tuple(r) for r in days.collect()):
-        if reason is None:
+    for day, failure in sorted(tuple(r) for r in days.collect()):
+        started, runs = time.monotonic(), []
+        if failure is None:
             at = dt.datetime.combine(day, dt.time(0, 0))
             landed = pages.select("*", F.lit(at).alias("landed_at"), F.format_string("page_%d.json", "page").alias("file_name"))
-            failed = [f"{layer} {check}" for layer, check, passed, _ in refresh_day(spark, landed, lake_root, day, at) if not passed]
-            reason = f"failed checks: {', '.join(failed)}" if failed else None
+            runs = run_layers(spark, landed, lake_root, day, at)
+        rows = log_rows(day, failure, runs, time.monotonic() - started)
+        spark.createDataFrame(rows, RUN_LOG).coalesce(1).write.mode("append").parquet(f"{lake_root}/run_log")
+        reason = next((r[6] for r in rows if r[6]), None)
         if reason:
             logging.getLogger(__name__).warning("refresh of %s: %s", day, reason)
         outcome.append((day, reason))
-    tables.refresh_named(spark, silver_name)
-    tables.refresh_named(spark, gold_name)
+        for name, store in stores.items():
+            store.show_as(name)
     return outcome
 
 
@@ -86,3 +108,17 @@ def source_daily_refresh(spark: SparkSession, data_dir: str, lake_root: str | No
     refresh_from_source(spark, read_table(spark, f"{data_dir}/api_responses.parquet"), lake_root or new_work_dir(spark, "source_refresh"),
                         silver_name or f"silver_{run}", gold_name)
     return spark.table(gold_name).select(*GOLD_SCHEMA.names)
+
+
+def read_run_log(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The latest run of each day in the stored log: outcome, rows, failed checks and time of each layer."""
+    log = spark.read.schema(RUN_LOG).parquet(f"{lake_root}/run_log")
+    latest = log.groupBy("run_date", "layer").agg(F.max_by(F.struct("status", "n_rows", "failed_checks", "duration_ms"), "logged_at").alias("r"))
+    return latest.select("run_date", "layer", "r.*")
+
+
+def refresh_run_log(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Run all recorded days from the paged endpoint and read the log that the runs leave."""
+    root = lake_root or new_work_dir(spark, "source_refresh")
+    source_daily_refresh(spark, data_dir, root)
+    return read_run_log(spark, root)

@@ -45,7 +45,7 @@ class HadoopFs:
     """File-system metadata calls through Spark's Hadoop client (works for HDFS, S3A, local)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
+        self._jvm = jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(path).getFileSystem(conf)
@@ -59,6 +59,23 @@ class HadoopFs:
     def is_folder(self, path: str) -> bool:
         return bool(self._fs.getFileStatus(self._Path(path)).isDirectory())
 
+    def qualified(self, path: str) -> str:
+        """The path with scheme and host, in the form ``scheme://...``, so that executors use the same file system."""
+        full = str(self._fs.makeQualified(self._Path(path)).toString())
+        scheme, rest = full.split(":", 1)
+        return full if rest.startswith("//") else f"{scheme}://{rest}"
+
+    def n_bytes(self, path: str) -> int:
+        return int(self._fs.getContentSummary(self._Path(path)).getLength())
+
+    def read_text(self, path: str) -> str:
+        """A small metadata file."""
+        stream = self._fs.open(self._Path(path))
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def write_new(self, path: str, data: bytes) -> None:
         out = self._fs.create(self._Path(path), False)
         out.write(data)

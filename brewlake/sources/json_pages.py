@@ -9,8 +9,9 @@ native Spark SQL:
   turns a bare number such as ``-97.50`` into ``-97.5`` when it is read as text, so member values
   that are bare numbers are first wrapped in quotes where they stand, by one regular expression
   with possessive quantifiers (linear, and safe on very long values);
-* field discovery and value kinds (string, number, null) come from the Variant form, where a key
-  whose values are all null is still a key.
+* keys and value kinds (string, number, null) come from objects read as maps of text, in which string values
+  are first marked by a letter.  That works for bodies of any size, for repeated keys, and for keys whose
+  values are all null.
 
 Pages are small (200 records), so one body is one row and no work ever spans pages.
 """
@@ -28,6 +29,8 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # From where the last match ended: whole strings and other text up to a key, its colon and a bare number.
 _MEMBER_NUMBER = (r'(?s)\G((?:[^"]++|' + _STRING + r'(?!\s*+:\s*+[-0-9]))*+' + _STRING + r'\s*+:\s*+)('
                   + _NUMBER + r')(?=\s*+[,}\]])')
+# The same up to a key, its colon and a string value, which is taken in whole.
+_MEMBER_STRING = (r'(?s)\G((?:[^"]++|' + _STRING + r'(?!\s*+:\s*+"))*+' + _STRING + r'\s*+:\s*+")((?:[^"\\]++|\\.)*+")')
 
 VALID = "valid"
 INVALID_JSON = "invalid_json"
@@ -44,13 +47,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_variant(body: Column | str) -> Column:
-    return F.try_parse_json(_col(body))
+def record_objects(body: Column | str) -> Column:
+    """The body as an array of maps of text, one for each record; NULL unless it is an array of objects."""
+    return F.from_json(_col(body), "array<map<string,string>>")
 
 
-def variant_elements(body: Column | str) -> Column:
-    """The body as an array of Variant elements (NULL when it is not valid JSON or not an array)."""
-    return F.try_variant_get(as_variant(body), "$", "array<variant>")
+def count_objects(body: Column | str) -> Column:
+    """The number of objects in a JSON array, whatever else it holds; NULL for other bodies."""
+    records = record_objects(body)
+    mixed = F.try_variant_get(F.try_parse_json(_col(body)), "$", "array<variant>")
+    return F.when(records.isNotNull() & F.forall(records, lambda o: o.isNotNull()), F.size(records)).otherwise(
+        F.size(F.filter(mixed, lambda e: F.schema_of_variant(e).startswith("OBJECT"))))
 
 
 def body_status(body: Column | str) -> Column:
@@ -58,7 +65,7 @@ def body_status(body: Column | str) -> Column:
     b = _col(body)
     # Spark's parser stops after the first complete value. With a second one behind it, the text is read to its end.
     one_value = F.json_array_length(F.concat(F.lit("["), b, F.lit(',"end"]'))) == 2
-    objects = F.from_json(b, "array<map<string,string>>")
+    objects = record_objects(b)
     is_array = F.json_array_length(b).isNotNull() & F.ltrim(F.regexp_replace(F.substring(b, 1, 100), r"\s", "")).startswith("[")
     all_objects = objects.isNotNull() & F.forall(objects, lambda o: o.isNotNull())
     return (F.when(~F.coalesce(one_value, F.lit(False)), F.lit(INVALID_JSON))
@@ -121,16 +128,18 @@ def explode_records(pages: DataFrame, fields=RECORD_FIELDS, keep=("snapshot_date
 def field_occurrences(pages: DataFrame, keep=("snapshot_date",)) -> DataFrame:
     """One row per (record object, key) of valid bodies: the key and the kind of its value.
 
-    ``kind`` is 'string', 'number', 'null' or 'other' (booleans, nested objects and arrays).
+    ``kind`` is 'string', 'number', 'null' or 'other' (booleans, nested objects and arrays).  A key that
+    an object repeats counts once, with its last value.
     """
-    objs = pages.select(*keep, F.explode(variant_elements("body")).alias("o"))
-    kv = objs.select(*keep, F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("field", "v"))
-    kind = F.schema_of_variant("v")
-    kind = (F.when(kind == "STRING", "string")
-            .when(kind == "VOID", "null")
-            .when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"), "number")
+    marked = F.regexp_replace("body", _MEMBER_STRING, "$1s$2")
+    objects = pages.select(*keep, F.explode(record_objects(marked)).alias("o"))
+    keys, entries = F.map_keys("o"), F.map_entries("o")
+    last_of_each = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(F.map_keys("o"), i + 2, F.size("o")), e["key"]))
+    entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
+    value = F.col("e.value")
+    kind = (F.when(value.isNull(), "null").when(value.startswith("s"), "string").when(value.rlike("^[-0-9]"), "number")
             .otherwise("other"))
-    return kv.select(*keep, "field", kind.alias("kind"))
+    return objects.select(*keep, F.explode(entries).alias("e")).select(*keep, F.col("e.key").alias("field"), kind.alias("kind"))
 
 
 def discover_fields(pages: DataFrame, known=RECORD_FIELDS) -> list[str]:

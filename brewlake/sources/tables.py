@@ -74,14 +74,19 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def check_shape(found: T.StructType, declared: T.StructType) -> None:
+    """Refuses columns whose names, order or types differ from the declared ones."""
+    if _shape(found) != _shape(declared):
+        raise SchemaMismatchError(f"expected {_shape(declared)}, got {_shape(found)}")
+
+
 def overwrite_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Replace the rows of an unpartitioned table, keeping its declared schema.
 
     A result whose column names, order or types differ is refused before the write, so the
     stored rows stay as they were.
     """
-    if _shape(df.schema) != _shape(schema):
-        raise SchemaMismatchError(f"expected {_shape(schema)}, got {_shape(df.schema)}")
+    check_shape(df.schema, schema)
     df.write.mode("overwrite").parquet(path)
 
 

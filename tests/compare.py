@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("brewery_feed", "feed_pages", "fetch_log")
+TABLES = ("brewery_feed", "feed_pages", "fetch_log", "landing_notices")
 
 
 def _norm(v):

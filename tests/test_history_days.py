@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewlake.contract import SILVER_FIELDS
 from brewlake.operators import history
+from brewlake.operators.medians import medians
+from brewlake.plans import history as plans
+from brewlake.sources.changes import ChangedRows
 
 DAYS = [dt.date(2026, 1, d) for d in (1, 2, 3)]
 
@@ -25,8 +30,57 @@ def test_a_day_without_rows_ends_versions_and_shows_removals(spark):
     assert sorted(r.valid_to for r in history.scd2(rows, days).collect()) == [DAYS[0], DAYS[2]]
 
 
-def test_merging_again_changes_nothing(spark, tmp_path):
-    rows = _rows(spark, [(DAYS[0], "a", "old"), (DAYS[1], "a", "new"), (DAYS[1], "b", "y")])
-    first = sorted(map(str, history.merge_days(spark, rows, f"{tmp_path}/t").collect()))
-    again = sorted(map(str, history.merge_days(spark, rows, f"{tmp_path}/t").collect()))
-    assert first == again and len(first) == 2
+def test_only_changes_are_stored_and_every_day_stays_readable(spark, tmp_path):
+    days = {DAYS[0]: [("a", "old"), ("b", "y")], DAYS[1]: [("a", "new"), ("b", "y")], DAYS[2]: [("b", None), ("c", "z")]}
+    served = [(d, *r) for d, rows in days.items() for r in rows]
+    table = ChangedRows(spark, f"{tmp_path}/t", SILVER_FIELDS)
+
+    def as_of(day):
+        return sorted((r.id, r.name, r.updated_on) for r in table.as_of(day).collect())
+
+    def stored():
+        return sum(table._scan([p]).where("updated_on is not null").count() for p in table._state()["parts"])
+
+    assert table.current().count() == 0
+    for n in (1, 2, 3):  # each run is given all days so far, as a daily job would read them
+        assert table.merge(_rows(spark, [r for r in served if r[0] <= DAYS[n - 1]])) == [DAYS[n - 1]]
+    assert stored() == 5
+    assert table.merge(_rows(spark, served)) == [] and stored() == 5
+    expected = [[("a", "old", DAYS[0]), ("b", "y", DAYS[0])], [("a", "new", DAYS[1]), ("b", "y", DAYS[0])],
+                [("a", "new", DAYS[1]), ("b", None, DAYS[2]), ("c", "z", DAYS[2])]]
+    seen = {("a", DAYS[0], DAYS[1]), ("b", DAYS[0], DAYS[2]), ("c", DAYS[2], DAYS[2])}
+    for _ in range(2):
+        assert [as_of(d) for d in DAYS] == expected
+        assert {(r.id, r.first_seen, r.last_seen) for r in table.current().collect()} == seen
+        table.compact(all_parts=True)
+    assert len(table._state()["parts"]) == 1
+    with pytest.raises(ValueError):
+        table.merge(_rows(spark, [(dt.date(2025, 12, 31), "a", "x")]))
+
+
+def test_all_days_at_once_are_merged_like_one_by_one(spark, tmp_path):
+    served = [(DAYS[d], i, n) for d, i, n in ((0, "a", "x"), (1, "a", "y"), (2, "a", "x"), (0, "b", None), (2, "b", None), (1, "c", "z"))]
+    one, all_days = ChangedRows(spark, f"{tmp_path}/one", SILVER_FIELDS), ChangedRows(spark, f"{tmp_path}/all", SILVER_FIELDS)
+    for day in DAYS:
+        one.merge(_rows(spark, [r for r in served if r[0] == day]))
+        one.compact()
+    all_days.merge(_rows(spark, served))
+    assert sorted(map(str, one.current().collect())) == sorted(map(str, all_days.current().collect()))
+
+
+def test_an_id_missing_on_one_day_is_restored(spark, sf0001, tmp_path):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 4, 5)]
+    served = [(0, "a", "S"), (2, "a", "S"), (0, "two days", "S"), (3, "two days", "S"), (0, "bad", "S"), (1, "bad", None), (2, "bad", "S"),
+              (1, "b", "S"), (1, "b", "S"), (3, "b", "S")]
+    feed = spark.read.parquet(f"{sf0001}/brewery_feed.parquet").limit(0)
+    given = spark.createDataFrame([(days[d], i, "micro", s) for d, i, s in served], "snapshot_date date, id string, brewery_type string, state string")
+    feed.unionByName(given, allowMissingColumns=True).write.parquet(f"{tmp_path}/brewery_feed.parquet")
+    found = {r.snapshot_date: (r.brewery_quantity, r.restored) for r in plans.snapshot_gap_repair(spark, str(tmp_path)).collect()}
+    assert found == {days[0]: (3, 0), days[1]: (3, 1), days[2]: (3, 1), days[3]: (2, 0)}
+
+
+def test_medians_of_groups_of_any_size(spark):
+    rows = [("big", float(i % 97), i) for i in range(5000)] + [("even", 1.0, 0), ("even", 4.0, 1), (None, 7.0, 0), ("none", None, 0)]
+    found = medians(spark.createDataFrame(rows, "k string, v double, x int").repartition(8), ["k"], "v")
+    assert {r.k: (r.n, r["median"]) for r in found.collect()} == {
+        "big": (5000, statistics.median(r[1] for r in rows[:5000])), "even": (2, 2.5), None: (1, 7.0)}

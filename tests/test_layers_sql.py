@@ -15,6 +15,7 @@ def stamped_after_the_day(spark, data_dir):
 
 
 CASES = [
+    ("recover_missing_state", layers.recover_missing_state, layers.RECOVER_MISSING_STATE_SQL),
     ("gold_summary", layers.gold_summary, layers.GOLD_SQL),
     ("silver_refine", layers.silver_refine, layers.SILVER_REFINE_SQL),
     ("gold_preview", layers.gold_preview, layers.GOLD_PREVIEW_SQL),

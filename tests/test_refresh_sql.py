@@ -16,6 +16,7 @@ CASES = [
     ("read_table", refresh.read_table, refresh.READ_TABLE_SQL),
     ("table_create_if_absent", refresh.table_create_if_absent, refresh.TABLE_CREATE_IF_ABSENT_SQL),
     ("backfill_refresh", refresh.backfill_refresh, refresh.BACKFILL_REFRESH_SQL),
+    ("gold_version_restore", refresh.gold_version_restore, refresh.GOLD_VERSION_RESTORE_SQL),
     ("quality_report", refresh.quality_report, refresh.QUALITY_REPORT_SQL),
     ("incremental_gold_refresh", refresh.incremental_gold_refresh, refresh.INCREMENTAL_GOLD_REFRESH_SQL),
     ("medallion_refresh", refresh.medallion_refresh, refresh.MEDALLION_REFRESH_SQL),

@@ -26,6 +26,7 @@ CASES = [
     ("late_landed_pages", reports.late_landed_pages, reports.LATE_LANDED_PAGES_SQL),
     ("fetch_retry_summary", reports.fetch_retry_summary, reports.FETCH_RETRY_SUMMARY_SQL),
     ("fetch_completeness", reports.fetch_completeness, reports.FETCH_COMPLETENESS_SQL),
+    ("run_duration_alarm", reports.run_duration_alarm, reports.RUN_DURATION_ALARM_SQL),
     ("gold_type_pivot", reports.gold_type_pivot, reports.GOLD_TYPE_PIVOT_SQL),
 ]
 

@@ -22,9 +22,16 @@ def test_days_that_fail_leave_gold_as_it_was(spark, tmp_path):
     responses = spark.createDataFrame(rows, "snapshot_date date, page long, attempt int, kind string, http_status int, body string")
     outcome = dict(source_refresh.refresh_from_source(spark, responses, str(tmp_path), "silver_made_up", "gold_made_up"))
     assert outcome[one] is None
-    assert "ended before" in outcome[two] and "unique_key" in outcome[three] and "no records" in outcome[four]
+    assert "ended before" in outcome[two] and "unique_key" in outcome[three] and outcome[four].endswith("bronze not_empty, bronze required_columns")
     assert [tuple(r) for r in spark.table("gold_made_up").select("state", "brewery_type", "brewery_quantity").collect()] == [("CALVERA", "micro", 2)]
     assert spark.table("silver_made_up").count() == 2  # the third day's rows, stored before their gate
+    log = {(r.run_date, r.layer): (r.status, r.n_rows, r.failed_checks) for r in source_refresh.read_run_log(spark, str(tmp_path)).collect()}
+    assert log == {
+        (one, "bronze"): ("passed", 2, []), (one, "silver"): ("passed", 2, []), (one, "gold"): ("passed", 1, []),
+        (two, "bronze"): ("failed", None, ["fetch"]), (two, "silver"): ("not_run", None, []), (two, "gold"): ("not_run", None, []),
+        (three, "bronze"): ("passed", 2, []), (three, "silver"): ("failed", 2, ["unique_key"]), (three, "gold"): ("not_run", None, []),
+        (four, "bronze"): ("failed", 0, ["not_empty", "required_columns"]), (four, "silver"): ("not_run", None, []),
+        (four, "gold"): ("not_run", None, [])}
 
 
 def test_a_named_table_gets_new_rows_columns_and_partitions(spark, tmp_path):

@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from brewlake.llm.batches import id_and_text, map_rows
 from brewlake.llm.encoding import BYTE_LEVEL_WORDS
 
-NONE = np.int64(1 << 40)
+NONE = np.int32(2**31 - 1)
+#: Characters whose new words are encoded together.
+AT_ONCE = 2_000_000
 
 
 def distinct(numbers: np.ndarray) -> np.ndarray:
@@ -68,15 +70,15 @@ class ByteBpe:
         self.texts = [b""] * (max(tokens.values()) + 1)
         for text, i in tokens.items():
             self.texts[i] = text
-        self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted((tokens[t[:k]] << 32 | tokens[t[k:]], i) for t, i in tokens.items()
                        for k in range(1, len(t)) if t[:k] in tokens and t[k:] in tokens)
-        self.pairs, self.ranks = (np.array(c, np.int64) for c in zip(*pairs, strict=True)) if pairs else (
-            np.array([-1]), np.array([NONE]))
+        pairs = pairs or [(-1, NONE)]
+        self.pairs, self.ranks = np.array([p for p, _ in pairs], np.int64), np.array([r for _, r in pairs], np.int32)
 
     def merge_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into, or ``NONE``."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.ranks[at], NONE)
 
@@ -85,8 +87,8 @@ class ByteBpe:
         size = np.array([len(w) for w in words], np.int64)
         token = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         n = len(token)
-        word = np.repeat(np.arange(len(words)), size)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), size)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         last = np.cumsum(size)[size > 0] - 1
         after[last] = -1
         before[(np.cumsum(size) - size)[size > 0]] = -1
@@ -214,7 +216,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id"
         for rows in lists:  # new words of many texts are encoded together
             waiting += rows
             size += sum(len(t) for _, t in rows)
-            if size > 6_000_000:
+            if size > AT_ONCE:
                 yield encoded()
                 waiting, size = [], 0
         if waiting:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.batches import map_rows
+from brewlake.llm.shared_hashes import shared_hashes
 from brewlake.llm.word_hashes import BASE, CODES, mix
 from brewlake.session import new_work_dir
 
@@ -78,72 +79,15 @@ def phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def shared_triggers(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, triggers): for each document, the triggers that others have too.
+    """(doc_id, triggers): for each document, the triggers that others have too."""
 
-    Hashes travel in blocks, a few for each task and range of hashes, not as rows of their own.
-    """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def blocks(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        ids, owners, hashes, count = [], [], [], 0
-
-        def packed() -> list[tuple]:
-            all_hashes, all_owners = np.concatenate(hashes), np.concatenate(owners)
-            part = (all_hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1, dtype=np.uint64))
-            id_bytes = np.array(ids, "<i8")
-            out = []
-            for k in range(ranges):
-                some = order[cuts[k]:cuts[k + 1]]
-                if len(some):
-                    here, number = np.unique(all_owners[some], return_inverse=True)
-                    out.append((k, id_bytes[here].tobytes(), number.astype("<u4").tobytes(), all_hashes[some].tobytes()))
-            return out
+    def find(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        owner, _, _, _, hashes, *_ = phrases([t for _, t in rows], length)
+        return owner, hashes
 
-        for rows in lists:
-            owner, _, _, _, found, *_ = phrases([t for _, t in rows], length)
-            if len(found):
-                owners.append(owner + len(ids))
-                hashes.append(found)
-                ids += [i for i, _ in rows]
-                count += len(found)
-            if count > 500_000:
-                yield packed()
-                ids, owners, hashes, count = [], [], [], 0
-        if count:
-            yield packed()
-
-    def common(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        held: list[tuple] = []
-
-        def shared() -> list[tuple]:
-            ids = np.concatenate([np.frombuffer(r[1], "<i8")[np.frombuffer(r[2], "<u4")] for r in held])
-            hashes = np.concatenate([np.frombuffer(r[3], "<u8") for r in held])
-            order = np.lexsort([ids, hashes])
-            ids, hashes = ids[order], hashes[order]
-            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            last = np.concatenate([first[1:], [len(hashes)]]) - 1
-            several = np.repeat(ids[first] != ids[last], last - first + 1)
-            ids, hashes = ids[several], hashes[several]
-            order = np.argsort(ids, kind="stable")
-            ids, hashes = ids[order], hashes[order]
-            cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)] if len(ids) else []
-            return [(int(ids[a]), np.unique(hashes[a:b]).tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-
-        for rows in lists:
-            for row in rows:
-                if held and held[0][0] != row[0]:
-                    yield shared()
-                    held = []
-                held.append(row)
-        if held:
-            yield shared()
-
-    sent = map_rows(docs.select("doc_id", "data"), "part int, ids binary, owners binary, hashes binary", blocks, rows=200)
-    by_range = sent.repartition("part").sortWithinPartitions("part")
-    return (map_rows(by_range, "doc_id long, hashes binary", common, rows=20).groupBy("doc_id")
-            .agg(F.collect_list("hashes").alias("triggers")))
+    size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    triggers = 2 * size // (length - GRAM + 2)  # the smallest of k random values changes about every k / 2 places
+    return shared_hashes(docs.select("doc_id", "data"), find, triggers).select("doc_id", F.col("hashes").alias("triggers"))
 
 
 def known_ranges(docs: DataFrame, length: int) -> DataFrame:
@@ -216,7 +160,9 @@ def known_ranges(docs: DataFrame, length: int) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
                    as_text: bool = False) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for each document, ``kept`` being the bytes that are left of its text.
+    """(doc_id, text_key, n_bytes, n_removed, n_spans, kept) for each document, ``kept`` being the bytes that are left of its text.
+
+    ``text_key`` is the hash of the text's bytes, which tells rows with the same id apart.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in a document with a smaller id. Strings are
     those of the original texts and don't reach across documents. A null text is empty. Rows with a null id are left out, repeated rows are cut alike.
@@ -226,14 +172,15 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     work = new_work_dir(spark, "phrases")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("data")).where("doc_id is not null")
-    texts = rows.select("doc_id", F.sha2("data", 256).alias("text"), F.octet_length("data").alias("n_bytes")).where(f"n_bytes >= {length}")
+    rows = rows.withColumn("text_key", F.xxhash64("data"))
+    texts = rows.select("doc_id", "text_key", F.sha2("data", 256).alias("text"), F.octet_length("data").alias("n_bytes")).where(f"n_bytes >= {length}")
     first = texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1")
-    texts.join(first, "text").where("doc_id != first").select("doc_id", "n_bytes").write.parquet(f"{work}/copies")
+    texts.join(first, "text").where("doc_id != first").select("doc_id", "text_key", "n_bytes").write.parquet(f"{work}/copies")
     copies = spark.read.parquet(f"{work}/copies")
     # The other texts are read three times and joined by id twice, so they are stored in buckets of ids.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "phrases_" + work.rsplit("-", 1)[1]
-    (rows.join(copies.select("doc_id"), "doc_id", "left_anti").repartition(buckets, "doc_id").write.option("path", f"{work}/texts")
+    (rows.join(copies.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_anti").repartition(buckets, "doc_id").write.option("path", f"{work}/texts")
      .bucketBy(buckets, "doc_id").sortBy("doc_id").saveAsTable(name))
     own = spark.table(name)
     shared = shared_triggers(own, length)
@@ -243,19 +190,19 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     def cut(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for some in lists:
             out = []
-            for doc_id, data, starts, ends in some:
+            for doc_id, key, data, starts, ends in some:
                 if not starts:
-                    out.append((doc_id, len(data), 0, 0, data))
+                    out.append((doc_id, key, len(data), 0, 0, data))
                     continue
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, np.array(starts), 1)
                 np.add.at(change, np.array(ends) + length - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                out.append((doc_id, len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
+                out.append((doc_id, key, len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
             yield [(*r[:-1], r[-1].decode("utf-8", "ignore")) for r in out] if as_text else out
 
-    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
-    left = map_rows(own.join(ranges, "doc_id", "left").select("doc_id", "data", "starts", "ends"), schema, cut, rows=200)
+    schema = f"doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
+    left = map_rows(own.join(ranges, "doc_id", "left").select("doc_id", "text_key", "data", "starts", "ends"), schema, cut, rows=200)
     n = F.col("n_bytes").cast("long")
-    return left.union(copies.select("doc_id", n, n, F.lit(1).cast("long"), F.lit("" if as_text else b"")))
+    return left.union(copies.select("doc_id", "text_key", n, n, F.lit(1).cast("long"), F.lit("" if as_text else b"")))

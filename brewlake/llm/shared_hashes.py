@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from brewlake.llm.batches import map_rows
 
-IN_RANGE = 1_000_000
+IN_RANGE = 500_000
 IN_BLOCK = 500_000
+#: Above this many ranges, a task takes several.
+MOST_TASKS = 10_000
 
 #: From rows to the number of the row that each hash is from, and the hashes; the first value of a row is its id.
 Find = Callable[[list[tuple]], tuple[np.ndarray, np.ndarray]]
@@ -87,7 +89,7 @@ def shared_hashes(docs: DataFrame, find: Find, total: int) -> DataFrame:
             yield shared()
 
     sent = map_rows(docs, "part int, ids binary, owners binary, hashes binary", blocks, rows=200)
-    by_range = sent.repartition("part").sortWithinPartitions("part")
+    by_range = sent.repartition(min(ranges, MOST_TASKS), "part").sortWithinPartitions("part")
     found = map_rows(by_range, "doc_id long, hashes binary, levels binary", common, rows=20)
     # one list of pairs, so that pieces of both stay side by side
     both = found.groupBy("doc_id").agg(F.collect_list(F.struct("hashes", "levels")).alias("found"))

@@ -1,9 +1,16 @@
 """Near-duplicate documents by an exact Jaccard join of word shingles with grouped prefixes.
 
-Two sets that are alike enough share one of their first few shingles, in any order that is the same for all: the rarest
-first, as counted over all documents in a table of fixed size. Documents with the same set are one. Those that
-share their prefix and size form a group, which stands in the lists of its shingles once. Within each list,
-pairs of groups pass a size and a difference filter; pairs that pass are expanded and verified on the whole sets.
+Two sets that are alike enough share one of their first few shingles, in any order that is the same for all. A quarter of all
+shingles, chosen by their hashes, come first, those that fewest documents have before others; their exact counts are
+exchanged between tasks. Shingles that a table of fixed size shows to be very common, and the other three quarters, come after
+them. So lists of shingles stay short as the corpus grows, and a shingle that only one document has needs no list.
+
+Documents with the same set are one. Those that share their prefix and size form a group, which stands in the lists of its shingles
+once. Within each list, pairs of groups pass filters by size, by place and by difference; pairs that pass are expanded and verified on the
+whole sets. A long list is dealt into blocks, and pairs of blocks meet in tasks of their own.
+
+The place filter looks at how many shingles follow the shared one in both sets: if it is the first that a similar pair shares, as it is in one
+of their lists, enough must follow.
 
 The difference filter compares short parity bitmaps: each shingle flips one bit, so two bitmaps differ in no more
 bits than the sets do in shingles. A group has the bitmap of its head, the member with the smallest id, and a radius,
@@ -22,11 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.batches import id_and_text, map_rows
+from brewlake.llm.shared_hashes import shared_hashes
 from brewlake.llm.word_hashes import mix, shingle_sets
 from brewlake.operators.components import connected_components
 from brewlake.session import HadoopFs, new_work_dir
 
 COUNTERS = 1 << 20
+#: One in so many shingles is counted exactly.
+COUNTED = 4
+#: Groups of a list that are compared with each other in one task.
+IN_BLOCK = 4000
 BITMAP_WORDS = 8
 
 
@@ -80,27 +92,52 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each document's prefix, bitmap and group: those that share prefix and size."""
+    """Each document's prefix, bitmap and group: those that share prefix and size.
+
+    ``prefix`` has the shingles that others may have, and ``places`` where they stand in the document's order.
+    """
     spark = sets.sparkSession
-    levels = spark.sparkContext.broadcast(np.log2(shingle_counts(sets) + 1).astype(np.uint8))
+    counts = shingle_counts(sets)
+    total = int(counts.sum())
+    levels = spark.sparkContext.broadcast(np.log2(counts + 1).astype(np.uint8))
+    common = int(np.log2(16 * total / COUNTERS + 256)) + 1  # what reaches this level is left out of the exchange
+
+    def counted(s: np.ndarray) -> np.ndarray:
+        return (mix(s) % np.uint64(COUNTED) == 0) & (levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)] < common)
+
+    def find(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        s = np.frombuffer(b"".join(r[1] for r in rows), np.uint64)
+        owner = np.repeat(np.arange(len(rows)), [len(r[1]) // 8 for r in rows])
+        chosen = counted(s)
+        return owner[chosen], s[chosen]
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for rows in lists:
             out = []
-            for doc_id, n, key, data in rows:
+            for doc_id, n, key, data, hashes, often in rows:
                 s = np.frombuffer(data, np.uint64)
-                order = np.lexsort([s, levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)]])
-                prefix = s[order[:n - least_shared(n, percent) + 1]]
+                first = counted(s)
+                rank = np.where(first, 0, 100 + levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)].astype(np.int64))
+                if hashes:
+                    shared = np.frombuffer(b"".join(hashes), "<u8")
+                    at = np.minimum(np.searchsorted(s, shared), n - 1)
+                    known = s[at] == shared  # rows with the same id may have other texts
+                    rank[at[known]] = np.frombuffer(b"".join(often), np.uint8)[known]
+                order = np.lexsort([s, rank])[:n - least_shared(n, percent) + 1]
+                prefix = s[order]
+                places = np.flatnonzero(rank[order] > 0)
                 bits = np.bincount((mix(s) >> np.uint64(55)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
                 size = 4 << int(n).bit_length()  # at most a byte for each shingle
                 wide = np.bincount((s % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 group = mix(np.array([mix(prefix).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]
-                out.append((doc_id, n, key, int(group), prefix.view(np.int64).tolist(), np.packbits(bits.astype(bool)).tobytes(),
-                            np.packbits(wide.astype(bool)).tobytes()))
+                out.append((doc_id, n, key, int(group), prefix[places].view(np.int64).tolist(), places.tolist(),
+                            np.packbits(bits.astype(bool)).tobytes(), np.packbits(wide.astype(bool)).tobytes()))
             yield out
 
-    return map_rows(sets.where("n > 0").select("doc_id", "n", "set_key", "shingles"),
-                    "doc_id long, n long, set_key long, prefix_group long, prefix array<long>, bitmap binary, wide binary", work)
+    some = sets.where("n > 0")
+    shared = shared_hashes(some.select("doc_id", "shingles"), find, total // COUNTED)
+    return map_rows(some.join(shared.hint("shuffle_merge"), "doc_id", "left").select("doc_id", "n", "set_key", "shingles", "hashes", "levels"),
+                    "doc_id long, n long, set_key long, prefix_group long, prefix array<long>, places array<int>, bitmap binary, wide binary", work)
 
 
 def radii(members: DataFrame, heads: DataFrame) -> DataFrame:
@@ -125,19 +162,20 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
         held: list[tuple] = []
 
         def pairs_of(some: list[tuple]) -> Iterator[list[tuple]]:
-            ids = np.array([r[1] for r in some])
-            n = np.array([r[2] for r in some])
-            label = np.array([r[3] for r in some])
-            radius = np.array([r[4] for r in some])
-            bits = np.frombuffer(b"".join(r[5] for r in some), np.uint64).reshape(len(some), BITMAP_WORDS)
+            ids, n, label, radius, place, block = (np.array([r[k] for r in some]) for k in range(3, 9))
+            bits = np.frombuffer(b"".join(r[9] for r in some), np.uint64).reshape(len(some), BITMAP_WORDS)
             low = np.searchsorted(n, least_shared(n, percent))
+            across = some[0][1] != some[0][2]
             for i in range(1, len(some)):
                 a = int(low[i])
-                near = a + np.flatnonzero(label[a:i] != label[i])
+                new = label[a:i] != label[i]
+                near = a + np.flatnonzero(new & (block[a:i] != block[i]) if across else new)
+                # of u shingles in either set, at most (100 - percent) % are in just one, and the others follow the first shared one
+                follow = np.minimum(n[near] - place[near], n[i] - place[i])
+                near = near[follow * (100 + percent) >= (n[near] + n[i]) * percent]
                 for at in range(0, len(near), 10_000):
                     part = near[at:at + 10_000]
                     apart = np.bitwise_count(bits[part] ^ bits[i]).sum(1, dtype=np.int64) - radius[part] - radius[i]
-                    # of u shingles in either set, at most (100 - percent) % are in just one
                     part = part[apart * (100 + percent) <= (n[part] + n[i]) * (100 - percent)]
                     if len(part):
                         yield [(int(ids[k]), int(ids[i])) for k in (part[:1] if first_only else part)]
@@ -146,7 +184,7 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
 
         for rows in lists:
             for row in rows:
-                if held and held[0][0] != row[0]:
+                if held and held[0][:3] != row[:3]:
                     if len(held) > 1:
                         yield from pairs_of(held)
                     held = []
@@ -154,8 +192,11 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
         if len(held) > 1:
             yield from pairs_of(held)
 
-    columns = ["shingle", "head", "n", "label", "radius", "bitmap"]
-    in_order = lists_of.select(*columns).repartition("shingle").sortWithinPartitions("shingle", "n", "head")
+    # Every block of a list meets every other one, and itself, under the numbers of both.
+    own, other = F.pmod(F.xxhash64("head"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = lists_of.select("*", own.alias("block"), other.alias("other")).select(
+        "shingle", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "head", "n", "label", "radius", "place", "block", "bitmap")
+    in_order = dealt.repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y", "n", "head")
     found = map_rows(in_order, "a long, b long", work, rows=5000).groupBy("a", "b").agg(F.count("*").alias("lists"))
     if first_only:
         return found.groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", "b")
@@ -220,12 +261,13 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     copies = ids.join(same, ["set_key", "n"]).select("doc_id", "first")
     heads_of = same.groupBy("prefix_group", "n").agg(F.min("first").alias("head"))
     one = same.join(heads_of, ["prefix_group", "n"]).select(F.col("first").alias("doc_id"), "n", "set_key", "head")
-    (prefixes.join(one, key).dropDuplicates(key).select("doc_id", "head", "n", "bitmap", "prefix", "wide")
+    (prefixes.join(one, key).dropDuplicates(key).select("doc_id", "head", "n", "bitmap", "prefix", "places", "wide")
      .write.parquet(f"{work}/members"))
     members = spark.read.parquet(f"{work}/members")
     heads = members.where("doc_id = head").drop("doc_id", "wide")
-    entries = heads.select("head", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
+    entries = heads.select("head", F.inline(F.arrays_zip(F.col("prefix").alias("shingle"), F.col("places").alias("place"))))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select(
+        "shingle", F.ceil(F.col("k") / IN_BLOCK).cast("int").alias("blocks"))
     entries.join(shared, "shingle").write.parquet(f"{work}/lists")
     lists_of = spark.read.parquet(f"{work}/lists")
     # Bitmaps join the lists only on the way to where lists meet.

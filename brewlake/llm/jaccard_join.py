@@ -119,10 +119,10 @@ def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 first = counted(s)
                 rank = np.where(first, 0, 100 + levels.value[(s % np.uint64(COUNTERS)).astype(np.int64)].astype(np.int64))
                 if hashes:
-                    shared = np.frombuffer(b"".join(hashes), "<u8")
+                    shared = np.frombuffer(hashes, "<u8")
                     at = np.minimum(np.searchsorted(s, shared), n - 1)
                     known = s[at] == shared  # rows with the same id may have other texts
-                    rank[at[known]] = np.frombuffer(b"".join(often), np.uint8)[known]
+                    rank[at[known]] = np.frombuffer(often, np.uint8)[known]
                 order = np.lexsort([s, rank])[:n - least_shared(n, percent) + 1]
                 prefix = s[order]
                 places = np.flatnonzero(rank[order] > 0)

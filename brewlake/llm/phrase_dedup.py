@@ -104,7 +104,7 @@ def known_ranges(docs: DataFrame, length: int) -> DataFrame:
             if not len(owner):
                 continue
             data, begin, out = b"".join(texts), begins[0], []
-            shared = [np.frombuffer(b"".join(t), "<u8") for _, _, t in rows]
+            shared = [np.frombuffer(t, "<u8") for _, _, t in rows]
             cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
             wanted = np.concatenate([np.isin(hashes[cuts[k]:cuts[k + 1]], shared[k]) for k in range(len(rows))])
             for k, a, b, t, h in zip(*(x[wanted].tolist() for x in (owner, start, end, trigger, hashes.view(np.int64))), strict=True):

@@ -1,7 +1,8 @@
 """Personal data in texts: known formats, and identifiers found by the words that stand before them.
 
-E-mail and IP addresses, card and phone numbers have formats that can be checked. They are the seeds. The words before
-them are lexical patterns; the same patterns stand before other tokens that look like identifiers. Patterns and
+E-mail and IP addresses, card and phone numbers have formats that can be checked. They are the seeds, and so are long keys given
+to names such as "password". The words before them are lexical patterns: a label with its sign, such as "token = ", or else the
+last two words. The same patterns stand before other tokens that look like identifiers. Patterns and
 instances form a graph. A pattern is as reliable as its instances are on average. A seed counts in full, another instance as the
 best reliable pattern that it follows elsewhere, never as the pattern being scored, and a few rounds of joins carry the scores from the
 seeds through the graph. What follows a reliable pattern is personal data too.
@@ -24,8 +25,12 @@ FORMATS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{16})(?=[A-Za-z_+/-]{0,64}+[0-9])"
+              r"(?<=(?i:token|secret|password|passwd|key|credential)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_+/-]++=*+",
     "id": r"(?<![A-Za-z0-9_.@+-])(?=[A-Za-z_-]{0,16}+[0-9])[A-Za-z0-9_-]{6,64}+(?![A-Za-z0-9_@-])",
 }
+#: A label with the signs after it, or two words, or the only word, at the end of what stands before a value.
+PATTERN = r"([\p{L}\p{N}]+\s*[:=#(\[<\"'][^\p{L}\p{N}]*|\S+\s+[\p{L}\p{N}]+\s+|^[\p{L}\p{N}]+\s+)$"
 #: A character without which there is no match.
 SIGN = {"email": "@", "phone": "+", "ip": "."}
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
@@ -58,7 +63,7 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def spans_of(text: Column, kind: str) -> Column:
-    """The leftmost non-overlapping matches that are valid, with code point places and the word before each."""
+    """The leftmost non-overlapping matches that are valid, with code point places and the pattern before each."""
     pattern = F.lit(FORMATS[kind])
     between = F.split(text, FORMATS[kind], -1)
     parts = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
@@ -67,7 +72,7 @@ def spans_of(text: Column, kind: str) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["gap"])
         end = start + F.char_length(part["value"])
-        before = F.lower(F.regexp_extract(F.right(part["gap"], F.lit(40)), r"(\S*\s*)$", 1))
+        before = F.lower(F.regexp_extract(F.right(part["gap"], F.lit(40)), PATTERN, 1))
         found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("pattern"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(
             F.concat(done["found"], F.array(found))).alias("found"))
@@ -77,6 +82,11 @@ def spans_of(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(SIGN[kind])), valid).otherwise(none) if kind in SIGN else valid
 
 
+def apart(spans: str, taken: Column) -> Column:
+    """The spans that overlap none of those taken."""
+    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+
+
 def reliable_patterns(seeds: DataFrame, others: DataFrame, *, rounds: int, least_seeds: int, least_score: float) -> DataFrame:
     """The ``pattern`` values that mostly stand before personal data, from (pattern, value) rows of both kinds.
 
@@ -108,23 +118,25 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                        rounds: int = 3, least_seeds: int = 5, least_score: float = 0.8) -> DataFrame:
     """The columns in ``keep``, ``doc_id``, and arrays ``base`` and ``learned`` of (kind, start, end, value, pattern) for each row.
 
-    ``base`` has the seeds by kind and then start, ``learned`` has identifiers after patterns that have at least
-    ``least_seeds`` different seeds and a score of at least ``least_score``; they never overlap seeds. A null or empty text has
+    ``base`` has the seeds of the four ``KINDS`` by kind and then start. ``learned`` has secrets, and identifiers of 6 to 64 characters
+    after patterns that have at least ``least_seeds`` different seeds and a score of at least ``least_score``; they never overlap seeds. A null or empty text has
     none. Rows with null or repeated ids are all returned. An empty table gives no rows.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "personal-data")
     text = F.coalesce(text_col, F.lit(""))
     (docs.select(*keep, F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                 F.concat(*[spans_of(text, k) for k in KINDS]).alias("base"), spans_of(text, "id").alias("other"))
-     .withColumn("other", F.filter("other", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
+                 F.concat(*[spans_of(text, k) for k in KINDS]).alias("base"), spans_of(text, "secret").alias("secret"),
+                 spans_of(text, "id").alias("other"))
+     .withColumn("secret", apart("secret", F.col("base"))).withColumn("other", apart("other", F.concat("base", "secret")))
      .write.parquet(path))
     found = spark.read.parquet(path)
     others = found.select("row", F.inline("other"))
-    patterns = reliable_patterns(found.select(F.inline("base")), others, rounds=rounds, least_seeds=least_seeds, least_score=least_score)
+    patterns = reliable_patterns(found.select(F.inline(F.concat("base", "secret"))), others, rounds=rounds, least_seeds=least_seeds, least_score=least_score)
     learned = (others.join(patterns, "pattern").groupBy("row")
                .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value", "pattern"))).alias("learned")))
-    return found.join(learned, "row", "left").select(*keep, "doc_id", "base", F.coalesce("learned", F.filter("base", lambda b: F.lit(False))).alias("learned"))
+    none = F.filter("secret", lambda s: F.lit(False))
+    return found.join(learned, "row", "left").select(*keep, "doc_id", "base", F.concat(F.coalesce("learned", none), "secret").alias("learned"))
 
 
 def listed(spans: Column) -> Column:

@@ -39,6 +39,8 @@ OTHER_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "consent", "cookie", "cookies", "footer", "form", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                "notice", "popup", "promo", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "complementary", "contentinfo"}
+#: Elements nested deeper than this belong to the one above them, with their text in place.
+DEEPEST = 150
 #: How sure it is that an element isn't part of an article: by its name only, or in any case.
 NAMED, NEVER = 1, 2
 #: Blocks that are parts of an article and never all of it.
@@ -77,6 +79,7 @@ def parse(page: str) -> Element:
     """The tree of a page; elements left open end with what holds them, and stray end tags are skipped."""
     root = Element("")
     open_ones, at = [root], 0
+    beyond: Counter[str] = Counter()  # open elements that are too deep for the tree
     while tag := TAG.search(page, at):
         open_ones[-1].parts.append(page[at:tag.start()])
         at = tag.end()
@@ -84,9 +87,13 @@ def parse(page: str) -> Element:
             continue
         name = tag[2].lower()
         if tag[1]:
+            if beyond[name]:
+                beyond[name] -= 1
+                continue
             for i in range(len(open_ones) - 1, 0, -1):
                 if open_ones[i].name.split(".")[0] == name:
                     del open_ones[i:]
+                    beyond.clear()
                     break
             continue
         for i in range(len(open_ones) - 1, 0, -1):
@@ -107,7 +114,10 @@ def parse(page: str) -> Element:
             element.parts.append(page[at:end.start() if end else len(page)])
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
-            open_ones.append(element)
+            if len(open_ones) < DEEPEST or element.other > open_ones[-1].other:
+                open_ones.append(element)
+            else:
+                beyond[name] += 1
     open_ones[-1].parts.append(page[at:])
     settle_names(root)
     return root
@@ -178,14 +188,23 @@ def align(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
     """Simple tree matching: the size of the largest match of two trees, and the matched elements."""
     if a[0] != b[0]:
         return 0, []
-    rows, columns = a[3], b[3]
+    rows, columns, ends = a[3], b[3], [(a, b)]
+    for last in (0, -1):  # elements without parts that match at either end are part of a largest match
+        n = 0
+        while n < min(len(rows), len(columns)):
+            x, y = (rows[~n], columns[~n]) if last else (rows[n], columns[n])
+            if x[0] != y[0] or x[3] or y[3]:
+                break
+            ends.append((x, y))
+            n += 1
+        rows, columns = (rows[:len(rows) - n], columns[:len(columns) - n]) if last else (rows[n:], columns[n:])
     best = [[(0, [])] * (len(columns) + 1) for _ in range(len(rows) + 1)]
     for i, x in enumerate(rows):
         for j, y in enumerate(columns):
             size, pairs = align(x, y)
             here, before = best[i][j], max(best[i][j + 1], best[i + 1][j], key=lambda m: m[0])
             best[i + 1][j + 1] = (here[0] + size, here[1] + pairs) if size and here[0] + size > before[0] else before
-    return best[-1][-1][0] + 1, [(a, b), *best[-1][-1][1]]
+    return best[-1][-1][0] + len(ends), ends + best[-1][-1][1]
 
 
 def varying_text(page: list, reference: list) -> dict[tuple[str, str | None], int]:

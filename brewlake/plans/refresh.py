@@ -31,7 +31,7 @@ from brewlake.plans.layers import GOLD_SQL, SILVER_REFINE_SQL, default_stamp, go
 from brewlake.plans.sql_common import LATEST_DAY, RECORD_COLUMNS, key_sql, silver_sql, stamp_sql
 from brewlake.session import HadoopFs, new_work_dir, shared_root
 from brewlake.sources import json_pages as jp
-from brewlake.sources import tables
+from brewlake.sources import archive, tables
 from brewlake.sources.feed import FeedTables, as_date, day_rows, latest_day
 from brewlake.sources.landing import RunInterrupted, day_folder, land_pages, read_day_files
 from brewlake.sources.versions import VersionedTable
@@ -62,6 +62,16 @@ def bronze_landing(spark: SparkSession, data_dir: str, lake_root=None) -> DataFr
                       f"{root}/bronze", f"{root}/_reports/landing-{new_work_dir(spark, 'r')[-12:]}")
 
 
+def bronze_archive(spark: SparkSession, data_dir: str, lake_root=None) -> DataFrame:
+    """Land every day's page files, pack them into archives instead, and restore all of them: size and digest of each."""
+    root = _root(spark, lake_root, "bronze_archive")
+    run = f"{root}/_reports/{uuid.uuid4().hex[:12]}"
+    latest = jp.latest_landings(FeedTables(spark, data_dir).pages()).select("snapshot_date", "page", "landed_at", "body")
+    archive.land_and_archive(spark, latest, f"{root}/bronze", f"{root}/bronze_archive", f"{run}-landed")
+    files = archive.restore_pages(spark, f"{root}/bronze_archive", f"{run}-restored", f"{run}-report")
+    return files.select("snapshot_date", "page", "path", F.octet_length("body").cast("long").alias("n_bytes"), F.sha2("body", 256).alias("sha256"))
+
+
 def land_json_dated(spark: SparkSession, data_dir: str, run_date=None, lake_root=None) -> DataFrame:
     """Write a day's records as indented JSON-array page files, then read the day folder back.
 
@@ -389,6 +399,11 @@ BRONZE_LANDING_SQL = """SELECT snapshot_date, page,
   CAST(strlen(body) AS BIGINT) AS n_bytes, landed_at
 FROM feed_pages QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY landed_at DESC) = 1"""
 
+BRONZE_ARCHIVE_SQL = """SELECT snapshot_date, page,
+  strftime(snapshot_date, '%Y/%m/%d') || '/page_' || CAST(page AS VARCHAR) || '.json' AS path,
+  CAST(strlen(body) AS BIGINT) AS n_bytes, sha256(body) AS sha256
+FROM feed_pages QUALIFY row_number() OVER (PARTITION BY snapshot_date, page ORDER BY landed_at DESC) = 1"""
+
 LAND_JSON_DATED_SQL = f"""SELECT page, {RECORD_COLUMNS} FROM brewery_feed
 WHERE snapshot_date = {LATEST_DAY}
 QUALIFY landed_at = max(landed_at) OVER (PARTITION BY page)"""

@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("bronze_landing", refresh.bronze_landing, refresh.BRONZE_LANDING_SQL),
+    ("bronze_archive", refresh.bronze_archive, refresh.BRONZE_ARCHIVE_SQL),
     ("land_json_dated", refresh.land_json_dated, refresh.LAND_JSON_DATED_SQL),
     ("replace_partitioned_table", refresh.replace_partitioned_table, refresh.REPLACE_PARTITIONED_TABLE_SQL),
     ("replace_named_table", refresh.replace_named_table, refresh.REPLACE_NAMED_TABLE_SQL),

@@ -151,13 +151,10 @@ def daily_verdicts(feed: DataFrame, silver: DataFrame, expected=SILVER_FIELDS) -
     silver_day = per_id.groupBy("snapshot_date").agg(
         F.sum("n").alias("silver_rows"), F.count_if(F.col("n") > 1).alias("dup_ids"))
     gold = silver.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("q"))
-    gold_day = gold.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("m")) \
-        .groupBy("snapshot_date").agg(F.count_if(F.col("m") > 1).alias("dup_pairs"))
-    nulls = gold.groupBy("snapshot_date").agg(
-        (F.count_if(F.col("state").isNull()) + F.count_if(F.col("brewery_type").isNull())
-         + F.count_if(F.col("q").isNull())).alias("null_cells"))
-    j = (days.join(silver_day, "snapshot_date", "left").join(gold_day, "snapshot_date", "left")
-         .join(nulls, "snapshot_date", "left").na.fill(0))
+    null_cells = sum((F.count_if(F.col(c).isNull()) for c in ("state", "brewery_type", "q")), F.lit(0))
+    gold_day = gold.groupBy("snapshot_date", "state", "brewery_type").agg(F.count(F.lit(1)).alias("m"), null_cells.alias("nulls")) \
+        .groupBy("snapshot_date").agg(F.count_if(F.col("m") > 1).alias("dup_pairs"), F.sum("nulls").alias("null_cells"))
+    j = days.join(silver_day, "snapshot_date", "left").join(gold_day, "snapshot_date", "left").na.fill(0)
 
     def row(layer: str, name: str, violations: Column) -> Column:
         v = violations.cast("long")

@@ -6,7 +6,8 @@ The endpoint announces a record ``total`` at a metadata URL and serves a JSON ar
 API), yielding one row per page: ``(page, body)``.  Bodies are parsed by Spark afterwards, so
 record values keep their exact text.
 
-* A response other than success after ``retries`` attempts fails the task, and with it the scan.
+* A response other than success after ``retries`` attempts fails the scan, unless the total has arrived from the pages before it:
+  pages may hold more records than asked for, and then the last page comes earlier than the total suggests.
 * Requests have a timeout.
 * If the pages fetched hold fewer than ``total`` records, following pages are requested in further
   rounds until the total is reached, past empty pages too.  As many empty pages in a row as the whole total
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "page int, body string"
+#: With the option ``keep_failures``, a page that can't be fetched is a row with an error, the last one of its range.
+FETCHED_SCHEMA = f"{PAGE_SCHEMA}, error string"
 
 
 class FetchError(IOError):
@@ -87,6 +90,10 @@ class _PageRange(InputPartition):
         self.last = last
 
 
+def _keeps_failures(options: dict) -> bool:
+    return str(options.get("keep_failures", "false")).lower() == "true"
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -97,6 +104,7 @@ class PagedApiReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 30))
         self.backoff = float(options.get("backoff", 1.0))
         self.pages_per_task = int(options.get("pages_per_task", 20))
+        self.keep_failures = _keeps_failures(options)
 
     def partitions(self):
         n = self.last - self.first + 1
@@ -107,9 +115,15 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: _PageRange):
         for page in range(partition.first, partition.last + 1):
-            body = fetch_with_retries(page_url(self.url, page, self.per_page), self.retries,
-                                      self.timeout, self.backoff)
-            yield (page, body)
+            try:
+                body = fetch_with_retries(page_url(self.url, page, self.per_page), self.retries,
+                                          self.timeout, self.backoff)
+            except FetchError as exc:
+                if not self.keep_failures:
+                    raise
+                yield (page, None, str(exc))
+                return
+            yield (page, body, None) if self.keep_failures else (page, body)
 
 
 class PagedApiDataSource(DataSource):
@@ -120,7 +134,7 @@ class PagedApiDataSource(DataSource):
         return "paged_api"
 
     def schema(self) -> str:
-        return PAGE_SCHEMA
+        return FETCHED_SCHEMA if _keeps_failures(self.options) else PAGE_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
         return PagedApiReader(self.options)
@@ -149,8 +163,12 @@ def read_pages(spark: SparkSession, url: str, meta_url: str, per_page: int = 200
         # Each round is stored before it is counted, so that no page is fetched twice.
         (spark.read.format("paged_api").option("url", url).option("first_page", first)
          .option("last_page", last).option("per_page", per_page).option("retries", retries)
-         .option("timeout", timeout).option("pages_per_task", pages_per_task).load().write.parquet(f"{landed}/{first}"))
-        batch = spark.read.schema(PAGE_SCHEMA).parquet(f"{landed}/{first}").withColumn("n", F.json_array_length("body"))
+         .option("timeout", timeout).option("pages_per_task", pages_per_task).option("keep_failures", "true").load()
+         .write.parquet(f"{landed}/{first}"))
+        batch = spark.read.schema(FETCHED_SCHEMA).parquet(f"{landed}/{first}").withColumn("n", F.json_array_length("body"))
+        failed = batch.where("error is not null").agg(F.min(F.struct("page", "error"))).first()[0]
+        if failed:
+            batch = batch.where(F.col("page") < failed["page"])
         counts = batch.agg(F.sum("n").alias("records"), F.max(F.when(F.col("n") > 0, F.col("page"))).alias("last_full"),
                            F.count_if(F.col("n").isNull()).alias("bad")).first()
         if counts["bad"]:
@@ -158,6 +176,8 @@ def read_pages(spark: SparkSession, url: str, meta_url: str, per_page: int = 200
         got = int(counts["records"] or 0)
         pages = batch if pages is None else pages.unionByName(batch)
         arrived += got
+        if failed and arrived < total:
+            raise FetchError(failed["error"])
         last_full = counts["last_full"] or last_full
         if arrived < total and last - last_full >= math.ceil(total / per_page):
             raise ShortfallError(f"{arrived} of {total} records arrived before {last - last_full} empty pages")

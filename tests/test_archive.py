@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from brewlake.sources import archive
+from pyspark.util import PythonEvalType
+
+from brewlake.sources import archive, landing
 from brewlake.sources.landing import land_pages
 
 DAYS = [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
@@ -48,3 +50,8 @@ def test_no_pages(spark, tmp_path):
     none = _pages(spark, BODIES).limit(0)
     assert archive.land_and_archive(spark, none, f"{tmp_path}/bronze", f"{tmp_path}/archive", f"{tmp_path}/r").count() == 0
     assert land_pages(spark, none, f"{tmp_path}/bronze", f"{tmp_path}/r2").count() == 0
+
+
+def test_bodies_reach_the_writers_in_small_batches(tmp_path):
+    # A hundred rows at a time, not the ten thousand of an Arrow batch.
+    assert landing._writer(f"file://{tmp_path}").evalType == PythonEvalType.SQL_BATCHED_UDF

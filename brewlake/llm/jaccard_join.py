@@ -16,8 +16,8 @@ The difference filter compares short parity bitmaps: each shingle flips one bit,
 bits than the sets do in shingles. A group has the bitmap of its head, the member with the smallest id, and a radius,
 the most bits in which a member differs from the head. No similar pair is lost.
 
-Many near copies of one text would still give very many pairs. So the first pass takes one partner for each group, and links members to their heads, which connects most copies. The second takes all pairs that the first
-has not connected.
+Many near copies of one text would still give very many pairs. So the first passes take one partner for each group, the nearest by bitmap
+that it isn't connected with, and link members to their heads, which connects most copies. The last takes all pairs that are still not connected.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ COUNTERS = 1 << 20
 COUNTED = 4
 #: Groups of a list that are compared with each other in one task.
 IN_BLOCK = 4000
+#: Passes that take one partner for each group before all pairs are taken.
+PARTNER_PASSES = 2
 BITMAP_WORDS = 8
 
 
@@ -152,10 +154,10 @@ def radii(members: DataFrame, heads: DataFrame) -> DataFrame:
     return map_rows(far.select("head", "bitmap", "own"), "head long, apart long", work).groupBy("head").agg(F.max("apart").alias("radius"))
 
 
-def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> DataFrame:
+def candidate_pairs(lists_of: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
     """Pairs of groups within each list that may have similar members and differ in ``label``.
 
-    With ``first_only``, each group has one partner at most: of its first ones in each list, the most frequent.
+    With ``nearest_only``, each group has one partner at most: of its nearest ones in each list, the most frequent.
     """
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
@@ -176,11 +178,10 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
                 for at in range(0, len(near), 10_000):
                     part = near[at:at + 10_000]
                     apart = np.bitwise_count(bits[part] ^ bits[i]).sum(1, dtype=np.int64) - radius[part] - radius[i]
-                    part = part[apart * (100 + percent) <= (n[part] + n[i]) * (100 - percent)]
+                    passed = apart * (100 + percent) <= (n[part] + n[i]) * (100 - percent)
+                    part, apart = part[passed], apart[passed]
                     if len(part):
-                        yield [(int(ids[k]), int(ids[i])) for k in (part[:1] if first_only else part)]
-                        if first_only:
-                            break
+                        yield [(int(ids[k]), int(ids[i])) for k in (part[[apart.argmin()]] if nearest_only else part)]
 
         for rows in lists:
             for row in rows:
@@ -198,7 +199,7 @@ def candidate_pairs(lists_of: DataFrame, percent: int, first_only: bool) -> Data
         "shingle", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "head", "n", "label", "radius", "place", "block", "bitmap")
     in_order = dealt.repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y", "n", "head")
     found = map_rows(in_order, "a long, b long", work, rows=5000).groupBy("a", "b").agg(F.count("*").alias("lists"))
-    if first_only:
+    if nearest_only:
         return found.groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")).select("a", "b")
     return found.select("a", "b")
 
@@ -276,26 +277,32 @@ def link_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
      .write.parquet(f"{work}/groups"))
     about = spark.read.parquet(f"{work}/groups")
 
-    of_groups = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    candidate_pairs(lists_of.join(about.withColumn("label", F.col("head")), "head"), percent, True).union(of_groups).write.parquet(f"{work}/first")
-    first = spark.read.parquet(f"{work}/first")
-    verified(likely(first, members, percent), sets, percent).write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-
-    found = connected_components(spark, links).select(F.col("id").alias("doc_id"), "component")
-    placed = members.select("doc_id", "head").join(found, "doc_id", "left").select(
-        "doc_id", "head", F.coalesce("component", "doc_id").alias("label"))
-    # A group whose members are in several components is like no other, so that it meets all of them, and itself.
-    groups = placed.groupBy("head").agg(F.min("label").alias("label"), F.max("label").alias("other"))
-    labels = groups.select("head", F.when(F.col("label") == F.col("other"), F.xxhash64(F.lit(0), "label"))
-                           .otherwise(F.xxhash64(F.lit(1), "head")).alias("label"))
+    pairs = members.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+    labels = about.select("head", F.col("head").alias("label"))
+    tried, linked = [], []
+    for k in range(PARTNER_PASSES):
+        partners = candidate_pairs(lists_of.join(about.join(labels, "head"), "head"), percent, True)
+        pairs = partners.join(spark.read.parquet(*tried), ["a", "b"], "left_anti") if tried else partners.union(pairs)
+        tried.append(f"{work}/tried-{k}")
+        pairs.write.parquet(tried[-1])
+        linked.append(f"{work}/links-{k}")
+        verified(likely(spark.read.parquet(tried[-1]), members, percent), sets, percent).write.parquet(linked[-1])
+
+        found = connected_components(spark, spark.read.parquet(*linked)).select(F.col("id").alias("doc_id"), "component")
+        placed = members.select("doc_id", "head").join(found, "doc_id", "left").select(
+            "doc_id", "head", F.coalesce("component", "doc_id").alias("label"))
+        # A group whose members are in several components is like no other, so that it meets all of them, and itself.
+        groups = placed.groupBy("head").agg(F.min("label").alias("label"), F.max("label").alias("other"))
+        labels = groups.select("head", F.when(F.col("label") == F.col("other"), F.xxhash64(F.lit(0), "label"))
+                               .otherwise(F.xxhash64(F.lit(1), "head")).alias("label"))
     pairs = candidate_pairs(lists_of.join(about.join(labels, "head"), "head"), percent, False)
     pairs = pairs.union(groups.where("label != other").select(F.col("head").alias("a"), F.col("head").alias("b")))
     rest = (pairs.withColumnsRenamed({"a": "head_a", "b": "head_b"}).join(placed.toDF("a", "head_a", "label_a"), "head_a")
             .join(placed.toDF("b", "head_b", "label_b"), "head_b").where("label_a != label_b").select("a", "b")
-            .join(first, ["a", "b"], "left_anti"))
-    verified(likely(rest, members, percent), sets, percent).write.parquet(f"{work}/more")
-    every = copies.where("doc_id != first").union(links).union(spark.read.parquet(f"{work}/more"))
+            .join(spark.read.parquet(*tried), ["a", "b"], "left_anti"))
+    linked.append(f"{work}/links")
+    verified(likely(rest, members, percent), sets, percent).write.parquet(linked[-1])
+    every = copies.where("doc_id != first").union(spark.read.parquet(*linked))
     components = connected_components(spark, every).select(F.col("id").alias("doc_id"), "component")
     result = new_work_dir(spark, "linked")
     (sets.select("doc_id", "n").dropDuplicates(["doc_id"]).join(components, "doc_id", "left")

@@ -38,9 +38,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             break
         before = state
         both = now.union(now.select("b", "a")).where("a != b")
-        large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _hang(large)
-        now = (small.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-               .union(small.select("a", F.col("m").alias("b"))).distinct().checkpoint())
+        # What is read twice is stored, and both ends come from one row, so that each join runs once.
+        large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        ends_of = F.explode(F.when(F.col("b") != F.col("m"), F.array("b", "a")).otherwise(F.array("a")))
+        now = _hang(large).select(ends_of.alias("a"), F.col("m").alias("b")).distinct().checkpoint()
     own = ends.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     return own.join(now.withColumnRenamed("a", "id"), "id", "left").select("id", F.coalesce("b", "id").alias("component"))

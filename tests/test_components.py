@@ -44,3 +44,11 @@ def test_long_chain_with_falling_ids_is_one_component_in_few_rounds(spark, monke
 def test_no_edges_and_null_ends(spark):
     edges = spark.createDataFrame([(None, 1), (2, None), (5, 5)], "x long, y long")
     assert [tuple(r) for r in components.connected_components(spark, edges).collect()] == [(5, 5)]
+
+
+def test_each_step_starts_from_stored_edges(spark, monkeypatch):
+    plans = []
+    hang = components._hang
+    monkeypatch.setattr(components, "_hang", lambda e: plans.append(e._jdf.queryExecution().optimizedPlan().toString()) or hang(e))
+    components.connected_components(spark, spark.createDataFrame([(1, 2), (2, 3), (4, 3)], "x long, y long")).collect()
+    assert plans and not any("Join" in p for p in plans)

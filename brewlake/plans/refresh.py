@@ -210,12 +210,13 @@ def run_layers(spark: SparkSession, pages: DataFrame, lake_root: str, day: dt.da
 
     started = time.monotonic()
     latest = jp.latest_landings(day_rows(pages, day))
-    write_quarantine(spark, latest, root)
+    bad = write_quarantine(spark, latest, root).where(F.col("snapshot_date") == F.lit(day)).select("page")
     land_pages(spark, latest.select("snapshot_date", "page", "landed_at", "body"), f"{root}/bronze",
                f"{root}/_reports/{new_work_dir(spark, 'landing')[-12:]}", stop_before_publish=stop_after == "landing", days=[day])
-    files = read_day_files(spark, f"{root}/bronze", day).filter(jp.is_valid_body("body"))
-    n_records = files.agg(F.coalesce(F.sum(jp.count_objects("body")), F.lit(0))).first()[0]
-    keys = jp.field_occurrences(files, keep=()).select("field").distinct()
+    files = read_day_files(spark, f"{root}/bronze", day).join(bad, "page", "left_anti")  # bodies were checked for the quarantine
+    n_records, fields = jp.page_contents(files).agg(
+        F.coalesce(F.sum("n_records"), F.lit(0)), F.array_distinct(F.flatten(F.collect_set("fields")))).first()
+    keys = spark.createDataFrame([(f,) for f in fields], "field string")
     checks = [("not_empty", n_records > 0, int(n_records == 0)), *_checks(quality.required_columns_from_keys(keys, SILVER_FIELDS))]
     if not done("bronze", checks, n_records, started):
         return runs

@@ -88,3 +88,9 @@ def test_keys_and_counts_of_odd_and_large_pages(spark):
     kinds = json_pages.field_occurrences(pages.where("k != 1"), keep=("k",)).groupBy("k", "field", "kind").count().collect()
     assert sorted(tuple(r) for r in kinds) == [(0, "a", "number", 1), (2, "id", "string", many), (2, "in", "other", many),
                                                (2, "n", "number", many), (2, "none", "null", many), (2, "pad", "string", many)]
+
+
+def test_page_contents_count_records_and_keys(spark):
+    bodies = ["[]", '[{"id": "a", "x": null}, {"id": "b", "n": 1, "id": "c"}]', '[{}, {"y": "[{"}]']
+    pages = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string").repartition(1).orderBy("k")
+    assert [(r.n_records, r.fields) for r in json_pages.page_contents(pages).collect()] == [(0, []), (2, ["id", "n", "x"]), (2, ["y"])]

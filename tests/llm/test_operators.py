@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -198,6 +200,58 @@ def test_quality_keeps_good_text_and_drops_noise(spark):
     assert {len(good) + k for k in range(4)} <= dropped and len(dropped) <= 4 + len(good) // 50
 
 
+def plain_perplexities(texts, trusted):
+    """An interpolated modified Kneser-Ney model of word pairs, word by word; pairs of one trusted text alone are unseen to it."""
+    def cut(t):
+        return ["|", *t.lower().split(), "|"]
+
+    def taken(counts):
+        n = [max(1, sum(c == k for c in counts)) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *[min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]]
+
+    rows = {i: Counter(zip(cut(texts[i]), cut(texts[i])[1:], strict=False)) for i in trusted}
+    pairs, docs = sum(rows.values(), Counter()), Counter(p for r in rows.values() for p in r)
+    before, less = Counter(b for _, b in pairs), taken(pairs.values())
+    low = taken(before.values())
+    mean = sum(low[min(n, 3)] for n in before.values()) / len(before)
+    total, freed = Counter(), Counter()
+    for (a, _), c in pairs.items():
+        total[a] += c
+        freed[a] += less[min(c, 3)]
+    out = []
+    for i, text in enumerate(texts):
+        logs = []
+        for a, b in zip(cut(text), cut(text)[1:], strict=False):
+            word = (before[b] - low[min(before[b], 3)] + mean) / len(pairs)
+            c = 0 if i in rows and docs[a, b] == 1 else pairs[a, b]
+            logs.append(math.log((c - less[min(c, 3)]) / total[a] + freed[a] / total[a] * word if a in total else word))
+        out.append(math.exp(-sum(logs) / len(logs)))
+    return out
+
+
+def test_perplexity_is_that_of_a_plain_model(spark, monkeypatch):
+    texts = [t or "" for t in _texts(4)]
+    docs, good = _docs(spark, texts), [i for i in range(40) if i % 3]
+    trusted = spark.createDataFrame([(i,) for i in good], "doc_id long")
+    want = plain_perplexities(texts, good)
+    rows = {r.doc_id: r.perplexity for r in ngram_quality.judge_quality(docs, trusted).collect()}
+    assert rows == {i: pytest.approx(p, rel=1e-4) if texts[i] else None for i, p in enumerate(want)}
+    monkeypatch.setattr(ngram_quality, "IN_SHARD", 5000)  # each shard estimates the discounts of its own words
+    rows = {r.doc_id: r.perplexity for r in ngram_quality.judge_quality(docs, trusted).collect()}
+    assert rows == {i: pytest.approx(p, rel=0.1) if texts[i] else None for i, p in enumerate(want)}
+
+
+def test_words_in_the_wrong_order_are_noise_in_any_script(spark):
+    """Texts of made-up words in a fixed order, and the same words shuffled."""
+    chance = random.Random(6)
+    for words in (["".join(chance.choices("абвгдежз", k=5)) + " " for _ in range(60)], [chr(0x4e00 + k) for k in range(60)]):
+        good = ["".join(words[(s + k) % 60] for k in range(50)) for s in range(60)]
+        docs = _docs(spark, [*good, *["".join(chance.sample(words, 50)) for _ in range(5)]]).withColumn("lang", F.lit("xx"))
+        rows = ngram_quality.judge_quality(docs, docs.where("doc_id < 50").select("doc_id")).collect()
+        assert {r.doc_id for r in rows if not r.kept} == set(range(60, 65))
+
+
 def test_variety_counts_different_pairs_of_words():
     chance = random.Random(2)
     texts = ["", "one", "one one", "a b a b a b", *[" ".join(chance.choices("abcdé", k=chance.randint(1, 40))) for _ in range(50)]]

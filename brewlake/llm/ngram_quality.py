@@ -10,7 +10,8 @@ belongs to a word that is itself the second one of the pair before, so it is add
 
 Pairs travel in blocks of many documents: sorted, as differences, and compressed, since they would otherwise take several times the text.
 
-A trusted document is judged as if pairs that no other one has were unseen, as they are for documents that the model was not trained on.
+A trusted text is judged as if pairs that no other one has were unseen, as they are for texts that the model was not trained on.
+Copies of a text are the same one here: each text has a mark from 1 to 255, and a pair has that of its texts, or 0 if they differ.
 Languages differ in how predictable they are, so a document is held against the trusted documents of its language.
 
 A text that says one good word over and over is as predictable as any. So the variety of a text, the share of its pairs of
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import re
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,8 +89,8 @@ def by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
             yield k, at
 
 
-def in_blocks(lists: Iterator[list[tuple]], measure: bool = False) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
-    """Rows whose texts have ``IN_BLOCK`` pairs together, all those pairs, and the number of each one's row.
+def in_blocks(lists: Iterator[list[tuple]], measure: bool = False) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows whose texts have ``IN_BLOCK`` pairs together, the texts' marks, all those pairs, and the number of each one's row.
 
     The text is a row's last value. It is left out, or replaced by its length and variety.
     """
@@ -96,7 +98,8 @@ def in_blocks(lists: Iterator[list[tuple]], measure: bool = False) -> Iterator[t
     for some in lists:
         texts = [r[-1] for r in some]
         pairs, owner = word_pairs(texts)
-        parts.append((pairs, (owner + len(rows)).astype(np.int32)))
+        marks = np.array([zlib.crc32(t.encode("utf-8", "replace")) % 255 + 1 for t in texts], np.uint8)
+        parts.append((marks, pairs, (owner + len(rows)).astype(np.int32)))
         rows += [(*r[:-1], len(r[-1]), v) for r, v in zip(some, varieties(texts), strict=True)] if measure else [r[:-1] for r in some]
         size += len(pairs)
         if size >= IN_BLOCK:
@@ -131,27 +134,33 @@ def how_often(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def shared_mark(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The mark that all have from each place in ``at`` to the next, or 0."""
+    low = np.minimum.reduceat(marks, at)
+    return np.where(low == np.maximum.reduceat(marks, at), low, 0).astype(np.uint8)
+
+
 def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
     """The counts of all pairs in the ``text`` of all rows, one row for each shard of first words.
 
-    ``counts`` has each pair's occurrences and ``docs`` its documents, ``often`` how many pairs occur one to four times.
+    ``counts`` has each pair's occurrences and ``marks`` the mark of its texts, ``often`` how many pairs occur one to four times.
     """
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        for _, pairs, owner in in_blocks(lists):
-            pairs, which, _, times = postings(turned(pairs), owner)
-            counts, docs = np.bincount(which, times).astype(np.uint32), np.bincount(which).astype(np.uint32)
+        for _, marks, pairs, owner in in_blocks(lists):
+            pairs, which, text, times = postings(turned(pairs), owner)
+            counts, marks = np.bincount(which, times).astype(np.uint32), shared_mark(marks[text], starts(which))
             for shard, at in by_shard(pairs, shards):
-                yield [(shard, packed(pairs[at], True), packed(counts[at]), packed(docs[at]))]
+                yield [(shard, packed(pairs[at], True), packed(counts[at]), packed(marks[at]))]
 
     def merge(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         def merged() -> tuple:
             pairs = np.concatenate([unpacked(r[1], np.uint64, True) for r in held])
             order = np.argsort(pairs, kind="stable")
             at = starts(pairs[order])
-            counts, docs = (np.add.reduceat(np.concatenate([unpacked(r[k], np.uint32) for r in held])[order].astype(np.int64), at) for k in (2, 3))
-            return (held[0][0], packed(pairs[order][at], True), packed(counts), packed(np.minimum(docs, 2).astype(np.uint8)),
-                    len(at), how_often(counts).tolist())
+            counts = np.add.reduceat(np.concatenate([unpacked(r[2], np.uint32) for r in held])[order].astype(np.int64), at)
+            marks = shared_mark(np.concatenate([unpacked(r[3], np.uint8) for r in held])[order], at)
+            return held[0][0], packed(pairs[order][at], True), packed(counts), packed(marks), len(at), how_often(counts).tolist()
 
         held: list[tuple] = []
         for row, in lists:
@@ -162,9 +171,9 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
         if held:
             yield [merged()]
 
-    found = map_rows(texts.select("text"), "shard int, pairs binary, counts binary, docs binary", work)
+    found = map_rows(texts.select("text"), "shard int, pairs binary, counts binary, marks binary", work)
     return map_rows(found.repartition(shards, "shard").sortWithinPartitions("shard"),
-                    "shard int, pairs binary, counts binary, docs binary, n long, often array<long>", merge, rows=1)
+                    "shard int, pairs binary, counts binary, marks binary, n long, often array<long>", merge, rows=1)
 
 
 def weigh_pairs(counted: DataFrame, shards: int, often: np.ndarray) -> DataFrame:
@@ -172,8 +181,8 @@ def weigh_pairs(counted: DataFrame, shards: int, often: np.ndarray) -> DataFrame
     less = discounts(often)
 
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        for (shard, pairs, counts, docs), in lists:
-            pairs, counts, docs = unpacked(pairs, np.uint64, True), unpacked(counts, np.int64), unpacked(docs, np.uint8)
+        for (shard, pairs, counts, marks), in lists:
+            pairs, counts, marks = unpacked(pairs, np.uint64, True), unpacked(counts, np.int64), unpacked(marks, np.uint8)
             first = starts(pairs >> HALF)
             off = less[np.minimum(counts, 3)]
             freed = np.add.reduceat(off, first)
@@ -183,11 +192,11 @@ def weigh_pairs(counted: DataFrame, shards: int, often: np.ndarray) -> DataFrame
             weight = (weight.view(np.uint32) + 0x400 & 0xFFFFF800).view(np.float32)  # four digits are enough, and take less room
             pairs = turned(pairs)
             order = np.argsort(pairs)
-            pairs, weight, docs = pairs[order], weight[order], docs[order]
+            pairs, weight, marks = pairs[order], weight[order], marks[order]
             for to, at in by_shard(pairs, shards):
-                yield [(to, MODEL_PAIRS, packed(pairs[at], True), packed(weight[at]), packed(docs[at]), None, None)]
+                yield [(to, MODEL_PAIRS, packed(pairs[at], True), packed(weight[at]), packed(marks[at]), None, None)]
 
-    return map_rows(counted.select("shard", "pairs", "counts", "docs"), PIECES, work, rows=1)
+    return map_rows(counted.select("shard", "pairs", "counts", "marks"), PIECES, work, rows=1)
 
 
 def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
@@ -196,13 +205,13 @@ def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
     def work(lists: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         from pyspark import TaskContext
 
-        for k, (rows, pairs, owner) in enumerate(in_blocks(lists, measure=True)):
+        for k, (rows, marks, pairs, owner) in enumerate(in_blocks(lists, measure=True)):
             block = TaskContext.get().partitionId() << 32 | k
             n_words = np.bincount(owner, minlength=len(rows)).tolist()
             about = [{"doc_id": i, "lang": lang, "known": known, "n_chars": n_chars, "variety": variety, "n_words": n}
                      for (i, lang, known, n_chars, variety), n in zip(rows, n_words, strict=True)]
             yield [(block % shards, block, None, None, None, None, about)]
-            known = packed(np.array([r[2] for r in rows], np.uint8))
+            known = packed(marks * np.array([r[2] for r in rows], np.uint8))
             pairs, which, text, times = postings(pairs, owner)
             ends = np.cumsum(np.bincount(which))
             for shard, at in by_shard(pairs, shards):
@@ -223,9 +232,9 @@ class ShardModel:
         none = [np.zeros(0, np.uint64)]
         self.pairs, self.firsts = (np.concatenate(none + [unpacked(r[2], np.uint64, True) for r in some]) for some in of)
         self.weight, self.share = (np.concatenate([np.zeros(0, np.float32)] + [unpacked(r[3], np.float32) for r in some]) for some in of)
-        self.docs = np.concatenate([np.zeros(0, np.uint8)] + [unpacked(r[4], np.uint8) for r in of[0]])
+        self.marks = np.concatenate([np.zeros(0, np.uint8)] + [unpacked(r[4], np.uint8) for r in of[0]])
         order = np.argsort(self.pairs)
-        self.pairs, self.weight, self.docs = self.pairs[order], self.weight[order], self.docs[order]
+        self.pairs, self.weight, self.marks = self.pairs[order], self.weight[order], self.marks[order]
         at = starts(self.pairs >> HALF)
         self.words = self.pairs[at] >> HALF
         before = np.diff(at, append=len(self.pairs))  # a word counts once for each different word before it
@@ -241,14 +250,17 @@ class ShardModel:
         return np.where(keys[at] == wanted, values[at], missing)
 
     def log_sums(self, pairs: np.ndarray, times: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """What the pairs of this shard add to the log probability of each document of a block."""
+        """What the pairs of this shard add to the log probability of each document of a block.
+
+        ``known`` has the marks of trusted documents, and 0 for others.
+        """
         word = pairs >> HALF
         p = self.look_up(self.words, self.alone, word, self.unseen)
         share = self.look_up(self.firsts, self.share, word, 0.0)
         full = np.log(p + self.look_up(self.pairs, self.weight, pairs, 0.0)) + share
-        own = np.where(self.look_up(self.pairs, self.docs, pairs, 0) == 1, np.log(p) + share, full)
+        own, marks = np.log(p) + share, self.look_up(self.pairs, self.marks, pairs, 0)
         which, doc = np.divmod(places, len(known))
-        return np.bincount(doc, np.where(known[doc] == 1, own[which], full[which]) * times, minlength=len(known))
+        return np.bincount(doc, np.where((known[doc] > 0) & (known[doc] == marks[which]), own[which], full[which]) * times, minlength=len(known))
 
 
 def perplexities(docs: DataFrame, shards: int, model: DataFrame, n_pairs: int) -> DataFrame:

@@ -242,6 +242,15 @@ def test_perplexity_is_that_of_a_plain_model(spark, monkeypatch):
     assert rows == {i: pytest.approx(p, rel=0.1) if texts[i] else None for i, p in enumerate(want)}
 
 
+def test_copies_of_all_rows_reject_no_good_text(spark):
+    good = [t for t in _texts(3, 200) if t and len(t) > 100 and t[0] != "🙂" and t[:4] != "abab"]
+    docs = _docs(spark, [*good, "%% &&& ### " * 30])
+    copies = docs.union(docs).union(docs.withColumn("doc_id", F.col("doc_id") + 1000))
+    rows = ngram_quality.judge_quality(copies, copies.where(f"doc_id % 1000 < {len(good) // 2}").select("doc_id")).collect()
+    dropped = {r.doc_id for r in rows if not r.kept}
+    assert {len(good), len(good) + 1000} <= dropped and len(dropped) <= 2 + len(good) // 25
+
+
 def test_words_in_the_wrong_order_are_noise_in_any_script(spark):
     """Texts of made-up words in a fixed order, and the same words shuffled."""
     chance = random.Random(6)
